@@ -34,30 +34,36 @@ def _num(c: str) -> F.Column:
     return F.when(~F.isnan(x), x)
 
 
-def _long_features(df: DataFrame, features: tuple[str, ...], name: str = "feature") -> DataFrame:
+def long_features(df: DataFrame, features: tuple[str, ...], name: str = "feature") -> DataFrame:
     """One row per (row, feature) with the feature's value as a double (NaN as null)."""
     arr = F.array(*[F.struct(F.lit(f).alias(name), _num(f).alias("value")) for f in features])
     return df.select(F.explode(arr).alias("_s")).select(f"_s.{name}", "_s.value")
 
 
 def correlation_matrix(df: DataFrame, columns: tuple[str, ...] = CORRELATION_COLUMNS) -> DataFrame:
-    """Pearson r of every ordered pair, each pair over the rows where both are known."""
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    arr = F.array(*[
-        F.struct(
-            F.lit(i).alias("i"), F.lit(j).alias("j"),
-            _num(columns[i]).alias("x"), _num(columns[j]).alias("y"),
-        )
-        for i, j in pairs
-    ])
+    """Pearson r of every ordered pair, each pair over the rows where both are known.
+
+    Each row becomes one record per unordered pair, picked by index from one array of its
+    values (so the generated code stays small whatever the number of columns); the pair
+    moments are folded by a partial aggregate and mirrored at the end.
+    """
+    k = len(columns)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    values = F.array(*[_num(c) for c in columns])
+    pair_idx = F.arrays_zip(
+        F.array(*[F.lit(i) for i, _ in pairs]).alias("i"),
+        F.array(*[F.lit(j) for _, j in pairs]).alias("j"),
+    )
+    v = F.col("_v")
     moments = (
-        df.select(F.explode(arr).alias("p"))
-        .groupBy("p.i", "p.j")
+        df.select(values.alias("_v"), F.explode(pair_idx).alias("p"))
+        .select("p.i", "p.j", v[F.col("p.i")].alias("x"), v[F.col("p.j")].alias("y"))
+        .groupBy("i", "j")
         .agg(
-            F.regr_count("p.y", "p.x").alias("n"),
-            F.regr_sxx("p.y", "p.x").alias("sxx"),
-            F.regr_syy("p.y", "p.x").alias("syy"),
-            F.regr_sxy("p.y", "p.x").alias("sxy"),
+            F.regr_count("y", "x").alias("n"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_syy("y", "x").alias("syy"),
+            F.regr_sxy("y", "x").alias("sxy"),
         )
     )
     r = F.when(
@@ -67,12 +73,16 @@ def correlation_matrix(df: DataFrame, columns: tuple[str, ...] = CORRELATION_COL
     r = F.when(r > 1, F.lit(1.0)).when(r < -1, F.lit(-1.0)).otherwise(r)
     names = F.array(*[F.lit(c) for c in columns])
     half = moments.select("i", "j", r.alias("r"), F.col("n").cast("bigint").alias("n"))
-    mirrored = half.filter(F.col("i") != F.col("j")).select(
-        F.col("j").alias("i"), F.col("i").alias("j"), "r", "n"
+    both = F.filter(
+        F.array(
+            F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+            F.when(F.col("i") != F.col("j"), F.struct(F.col("j").alias("a"), F.col("i").alias("b"))),
+        ),
+        lambda e: e.isNotNull(),
     )
-    return half.unionByName(mirrored).select(
-        F.element_at(names, F.col("i") + 1).alias("col_x"),
-        F.element_at(names, F.col("j") + 1).alias("col_y"),
+    return half.select(F.explode(both).alias("e"), "r", "n").select(
+        F.element_at(names, F.col("e.a") + 1).alias("col_x"),
+        F.element_at(names, F.col("e.b") + 1).alias("col_y"),
         "r",
         "n",
     )
@@ -219,7 +229,7 @@ def trend_bands_bootstrap(
 def feature_means(df: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) -> DataFrame:
     """Count and mean of each feature's non-null values, column by column."""
     return (
-        _long_features(df, features)
+        long_features(df, features)
         .groupBy("feature")
         .agg(F.count("value").alias("n"), F.avg("value").alias("mean"))
     )
@@ -228,20 +238,30 @@ def feature_means(df: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) ->
 def feature_cardinality(df: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) -> DataFrame:
     """Exact distinct non-null values per feature, compared as numbers."""
     return (
-        _long_features(df, features)
+        long_features(df, features)
         .filter(F.col("value").isNotNull())
         .groupBy("feature")
         .agg(F.count_distinct("value").cast("bigint").alias("distinct_values"))
     )
 
 
-def feature_cardinality_approx(df: DataFrame, columns: tuple[str, ...], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column (exact text compare).
+def _sketch_input(df: DataFrame, c: str) -> F.Column:
+    """HLL sketches take text and integers; other values are counted by their text form."""
+    dt = df.schema[c].dataType.simpleString()
+    return F.col(c) if dt in ("string", "bigint", "int", "binary") else F.col(c).cast("string")
 
-    ``rsd`` 0.01 keeps the estimate well inside 5% of the truth; the sketch is a fixed-size
-    mergeable buffer, so a hot value costs nothing extra.
+
+def feature_cardinality_approx(df: DataFrame, columns: tuple[str, ...], lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null values per column (exact text compare).
+
+    ``lg_k`` 14 gives 2^14 buckets, a relative standard error near 0.8%, well inside 5%.
+    Each sketch is one mergeable binary buffer per task, so neither a hot value nor a
+    large table moves any values through the shuffle.
     """
-    aggs = [F.approx_count_distinct(F.col(c), rsd).alias(f"c{i}") for i, c in enumerate(columns)]
+    aggs = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_k)).alias(f"c{i}")
+        for i, c in enumerate(columns)
+    ]
     wide = df.agg(*aggs)
     arr = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("estimate"))
@@ -258,7 +278,7 @@ def feature_quantiles_approx(
 ) -> DataFrame:
     """Greenwald-Khanna quantiles in one pass; rank error at most ``n / accuracy``."""
     agg = (
-        _long_features(df, features)
+        long_features(df, features)
         .groupBy("feature")
         .agg(
             F.count("value").alias("n"),
@@ -275,5 +295,5 @@ def distinct_feature_values(df: DataFrame, features: tuple[str, ...] = MODEL_FEA
     """Sorted distinct non-null values of each feature with their 0-based position."""
     from orderlens.operators.ranking import sorted_positions
 
-    d = _long_features(df, features).filter(F.col("value").isNotNull()).distinct()
+    d = long_features(df, features).filter(F.col("value").isNotNull()).distinct()
     return sorted_positions(d, "feature", "value").select("feature", "idx", "value")

@@ -122,18 +122,20 @@ def logit_predict(fact: DataFrame, coefs: dict[str, float] | None = None) -> Dat
     return fact.select("order_id", probability(coefs, FEATURES).alias("probability"))
 
 
-def coefficient_ranking(fact: DataFrame) -> DataFrame:
-    fit = fit_multivariate(fact)
-    items = sorted(((float(b), t) for t, b in zip(fit.terms, fit.coef) if t != INTERCEPT))
+def coefficient_ranking(fact: DataFrame, coefs: dict[str, float] | None = None) -> DataFrame:
+    """Feature coefficients, rank 1 for the most negative; ties by term."""
+    coefs = coefs or coefficients(fit_multivariate(fact))
+    items = sorted((b, t) for t, b in coefs.items() if t != INTERCEPT)
     rows = [(i + 1, t, b) for i, (b, t) in enumerate(items)]
     return fact.sparkSession.createDataFrame(rows, "rank int, term string, coef double")
 
 
-def odds_ratios(fact: DataFrame) -> DataFrame:
+def odds_ratios(fact: DataFrame, coefs: dict[str, float] | None = None) -> DataFrame:
+    """``exp(coef)`` of each feature, rank 1 for the smallest; ties by term."""
     import math
 
-    fit = fit_multivariate(fact)
-    items = sorted(((math.exp(float(b)), t) for t, b in zip(fit.terms, fit.coef) if t != INTERCEPT))
+    coefs = coefs or coefficients(fit_multivariate(fact))
+    items = sorted((math.exp(b), t) for t, b in coefs.items() if t != INTERCEPT)
     rows = [(i + 1, t, v) for i, (v, t) in enumerate(items)]
     return fact.sparkSession.createDataFrame(rows, "rank int, term string, odds_ratio double")
 
@@ -228,8 +230,11 @@ def partial_dependence(
 PDP_FEATURES = ("delivery_time_days", "delay_days", "price_total", "nb_items")
 
 
-def partial_dependence_all(fact: DataFrame, features: tuple[str, ...] = PDP_FEATURES) -> DataFrame:
-    coefs = coefficients(fit_multivariate(fact))
+def partial_dependence_all(
+    fact: DataFrame, features: tuple[str, ...] = PDP_FEATURES, coefs: dict[str, float] | None = None
+) -> DataFrame:
+    """Partial dependence curves of several features in one long frame."""
+    coefs = coefs or coefficients(fit_multivariate(fact))
     means = feature_mean_values(fact)
     out = None
     for f in features:
