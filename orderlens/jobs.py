@@ -402,3 +402,47 @@ def satisfaction_study(spark: SparkSession, folder: str) -> DataFrame:
     from orderlens.plans.study import run_study
 
     return run_study(fact_table(spark, folder), new_run_dir(spark, "study"))
+
+
+# --- Incremental and streaming maintenance -------------------------------------------
+
+
+def upsert_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every monthly batch of orders into a fresh fact table; return the table."""
+    from orderlens.plans.upsert import upsert_fact_orders as run
+
+    return run(spark, folder, new_run_dir(spark, "upsert"))
+
+
+def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.streaming.pipelines import stream_fact_orders as run
+
+    return run(spark, folder, new_run_dir(spark, "stream-fact"))
+
+
+def stream_kpi_sales(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.streaming.pipelines import stream_kpi_sales as run
+
+    return run(spark, folder, new_run_dir(spark, "stream-kpi"))
+
+
+def stream_first_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.streaming.pipelines import stream_first_review_scores as run
+
+    return run(spark, folder, new_run_dir(spark, "stream-reviews"))
+
+
+def stream_quarantine_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.streaming.pipelines import stream_quarantine_bad_dates as run
+
+    return run(spark, folder, new_run_dir(spark, "stream-quarantine"))
+
+
+def stream_logit_scores(spark: SparkSession, folder: str, files: int = 8) -> DataFrame:
+    """Publish the fact table as ``files`` files, then score it as a stream of files."""
+    from orderlens.streaming.pipelines import stream_logit_scores as run
+
+    root = new_run_dir(spark, "stream-scores")
+    fact_folder = f"{root}/fact"
+    fact_table(spark, folder).repartition(files).write.mode("overwrite").parquet(fact_folder)
+    return run(spark, fact_folder, multivariate_coefficients(spark, folder), list(models.FEATURES), root)

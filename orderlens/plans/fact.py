@@ -40,42 +40,80 @@ FACT_COLUMNS: tuple[str, ...] = (
     "purchase_year", "purchase_month", "purchase_year_month",
 )
 
+# Column types of the fact table, in order.
+FACT_SCHEMA = (
+    "order_id string, customer_id string, order_status string, "
+    "order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
+    "order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, "
+    "order_estimated_delivery_date timestamp_ntz, customer_unique_id string, "
+    "customer_zip_code_prefix bigint, customer_city string, customer_state string, "
+    "nb_items bigint, nb_sellers bigint, price_total double, freight_total double, "
+    "payment_value double, payment_installments bigint, review_score bigint, "
+    "first_seller_id string, customer_lat double, customer_lon double, seller_id string, "
+    "seller_city string, seller_state string, seller_lat double, seller_lon double, "
+    "delivery_time_days bigint, estimated_delivery_time_days bigint, delay_days bigint, "
+    "is_late int, has_review int, has_delivery_date int, distance_km double, "
+    "purchase_year int, purchase_month int, purchase_year_month string"
+)
+
 
 def build_fact_orders(tables: dict[str, DataFrame]) -> DataFrame:
     """Assemble the fact table from raw frames keyed by table name.
 
     ``order_reviews`` must carry its stored row order (see ``read_raw_tables``).
     """
+    return assemble_fact(
+        orders=tables["order_headers"],
+        buyers=tables["buyers"],
+        item_summary=order_item_summary(tables["order_items"]),
+        payments=payments_per_order(tables["order_payments"]),
+        reviews=first_review_score(tables["order_reviews"]),
+        centroids=zip_centroids(tables["geolocation"]),
+        sellers=tables["sellers"],
+    )
+
+
+def assemble_fact(
+    orders: DataFrame,
+    buyers: DataFrame,
+    item_summary: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    centroids: DataFrame,
+    sellers: DataFrame,
+) -> DataFrame:
+    """Join order rows with their per-order reductions and derive the 37 columns.
+
+    ``item_summary`` is ``order_item_summary``'s output, ``payments`` and ``reviews`` one
+    row per order, ``centroids`` one row per zip prefix. Every join is a left join on a
+    key unique on its right side, so the result has exactly one row per order row.
+    """
     orders = parse_dates(
-        tables["order_headers"].select("order_id", "customer_id", "order_status", *[
-            c for c in ORDER_DATE_COLUMNS if c in tables["order_headers"].columns
+        orders.select("order_id", "customer_id", "order_status", *[
+            c for c in ORDER_DATE_COLUMNS if c in orders.columns
         ]),
         ORDER_DATE_COLUMNS,
     )
-    buyers = tables["buyers"].select(
+    buyers = buyers.select(
         "customer_id", "customer_unique_id",
         F.col("customer_zip_code_prefix").cast("bigint").alias("customer_zip_code_prefix"),
         "customer_city", "customer_state",
     )
-    items = order_item_summary(tables["order_items"])
-    payments = payments_per_order(tables["order_payments"])
-    reviews = first_review_score(tables["order_reviews"])
-    centroids = zip_centroids(tables["geolocation"])
     customer_geo = centroids.select(
         F.col("zip_code_prefix").alias("customer_zip_code_prefix"),
         F.col("lat").alias("customer_lat"),
         F.col("lng").alias("customer_lon"),
     )
-    sellers = seller_locations(tables["sellers"], centroids)
+    seller_geo = seller_locations(sellers, centroids)
 
     fact = (
         orders.join(buyers, "customer_id", "left")
-        .join(items, "order_id", "left")
+        .join(item_summary, "order_id", "left")
         .join(payments, "order_id", "left")
         .join(reviews, "order_id", "left")
         .join(customer_geo, "customer_zip_code_prefix", "left")
     )
-    fact = fact.join(sellers, fact["first_seller_id"] == sellers["seller_id"], "left")
+    fact = fact.join(seller_geo, fact["first_seller_id"] == seller_geo["seller_id"], "left")
     fact = (
         fact.withColumns(span_columns())
         .withColumns(flag_columns())
