@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlens.plans.clean import CLEAN_COLUMNS, DEDUPED_FACT_SQL, with_clean_sql
+from orderlens.plans.fact import FACT_COLUMNS, FACT_SCHEMA, with_fact_sql
+
 
 def _is_missing(df: DataFrame, name: str) -> F.Column:
     c = F.col(name)
@@ -131,3 +134,68 @@ def null_profile_sql(columns: list[tuple[str, bool]], source: str) -> str:
             f"AS null_count FROM {source}"
         )
     return " UNION ALL ".join(parts)
+
+
+# --- Reference SQL (DuckDB) over the raw tables. ---
+
+_DOUBLE_COLUMNS = {
+    part.split()[0] for part in FACT_SCHEMA.split(", ") if part.split()[1] == "double"
+}
+
+
+def _ranked_sql(counts: str, positive_only: bool = False) -> str:
+    cond = "WHERE null_count > 0" if positive_only else ""
+    return (
+        "SELECT CAST(row_number() OVER (ORDER BY null_count DESC, column_name) AS INTEGER) AS rank, "
+        f"column_name, null_count FROM ({counts}) {cond}"
+    )
+
+
+NULL_PROFILE_SQL = with_fact_sql(_ranked_sql(
+    null_profile_sql([(c, c in _DOUBLE_COLUMNS) for c in FACT_COLUMNS], "fact")
+))
+
+REMAINING_NULLS_SQL = with_clean_sql(_ranked_sql(
+    null_profile_sql([(c, c in _DOUBLE_COLUMNS) for c in CLEAN_COLUMNS], "clean"), positive_only=True
+))
+
+DUPLICATE_ORDER_COUNT_SQL = with_fact_sql("""
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+  CAST(count(DISTINCT order_id) + CASE WHEN count(*) FILTER (WHERE order_id IS NULL) > 0
+    THEN 1 ELSE 0 END AS BIGINT) AS distinct_orders,
+  CAST(count(*) - count(DISTINCT order_id) - CASE WHEN count(*) FILTER (WHERE order_id IS NULL) > 0
+    THEN 1 ELSE 0 END AS BIGINT) AS surplus_rows
+FROM fact
+""")
+
+COVERAGE_COUNTS_SQL = with_fact_sql("""
+SELECT CAST(count(*) AS BIGINT) AS total_orders,
+  CAST(count(*) FILTER (WHERE order_delivered_customer_date IS NOT NULL) AS BIGINT) AS delivered_orders,
+  CAST(count(*) FILTER (WHERE seller_id IS NULL) AS BIGINT) AS no_seller_orders,
+  CAST(count(*) FILTER (WHERE order_delivered_customer_date IS NOT NULL) AS DOUBLE) / count(*)
+    AS delivered_share
+FROM fact
+""")
+
+COHORT_SIZES_SQL = with_clean_sql("""
+, d AS (SELECT * FROM clean WHERE order_delivered_customer_date IS NOT NULL)
+SELECT 'clean' AS cohort, CAST(count(*) AS BIGINT) AS orders FROM clean
+UNION ALL SELECT 'delivered', CAST(count(*) AS BIGINT) FROM d
+UNION ALL SELECT 'reviewed', CAST(count(*) AS BIGINT) FROM d WHERE review_score IS NOT NULL
+UNION ALL SELECT 'geo', CAST(count(*) AS BIGINT) FROM d WHERE distance_km IS NOT NULL
+""")
+
+SATISFACTION_TARGET_SQL = with_fact_sql("""
+SELECT order_id, review_score,
+  CAST(CASE WHEN review_score >= 4 THEN 1 ELSE 0 END AS INTEGER) AS target
+FROM fact
+""")
+
+FACT_PREVIEW_SQL = with_fact_sql(
+    "SELECT * FROM fact ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in FACT_COLUMNS)
+    + " LIMIT 5"
+)
+
+# One row per order id by the cleaning rule, without flags or fills.
+DEDUPED_FACT_TABLE_SQL = with_fact_sql(DEDUPED_FACT_SQL)

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.plans.fact import with_fact_sql
+
 MODEL_FEATURES: tuple[str, ...] = (
     "delivery_time_days", "delay_days", "is_late", "price_total", "nb_items",
 )
@@ -297,3 +299,94 @@ def distinct_feature_values(df: DataFrame, features: tuple[str, ...] = MODEL_FEA
 
     d = long_features(df, features).filter(F.col("value").isNotNull()).distinct()
     return sorted_positions(d, "feature", "value").select("feature", "idx", "value")
+
+
+# --- Reference SQL (DuckDB) over the raw tables. ---
+
+
+def _correlation_sql(columns: tuple[str, ...]) -> str:
+    k = len(columns)
+    aggs, rows = [], []
+    for i in range(k):
+        for j in range(i, k):
+            x, y = f"CAST({columns[i]} AS DOUBLE)", f"CAST({columns[j]} AS DOUBLE)"
+            aggs += [
+                f"regr_count({y}, {x}) AS n_{i}_{j}", f"regr_sxx({y}, {x}) AS sxx_{i}_{j}",
+                f"regr_syy({y}, {x}) AS syy_{i}_{j}", f"regr_sxy({y}, {x}) AS sxy_{i}_{j}",
+            ]
+    for i in range(k):
+        for j in range(k):
+            a, b = min(i, j), max(i, j)
+            r = (
+                f"CASE WHEN n_{a}_{b} >= 2 AND sxx_{a}_{b} > 0 AND syy_{a}_{b} > 0 "
+                f"THEN greatest(-1.0, least(1.0, sxy_{a}_{b} / sqrt(sxx_{a}_{b} * syy_{a}_{b}))) END"
+            )
+            rows.append(
+                f"SELECT '{columns[i]}' AS col_x, '{columns[j]}' AS col_y, {r} AS r, "
+                f"CAST(n_{a}_{b} AS BIGINT) AS n FROM m"
+            )
+    return with_fact_sql(f", m AS (SELECT {', '.join(aggs)} FROM fact)\n" + "\nUNION ALL ".join(rows))
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql(CORRELATION_COLUMNS)
+
+_TREND_MOMENTS_SQL = ", t AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS x_column, CAST({c} AS DOUBLE) AS x, CAST(review_score AS DOUBLE) AS y FROM fact "
+    f"WHERE {c} IS NOT NULL AND review_score IS NOT NULL"
+    for c in TREND_X_COLUMNS
+) + """), mo AS (
+  SELECT x_column, CAST(count(*) AS BIGINT) AS n, avg(x) AS x_mean, avg(y) AS y_mean,
+    regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy, regr_sxy(y, x) AS sxy,
+    min(x) AS x_min, max(x) AS x_max
+  FROM t GROUP BY x_column
+), lines AS (
+  SELECT *, CASE WHEN n >= 2 AND sxx > 0 THEN sxy / sxx END AS slope FROM mo
+), fitted AS (SELECT *, y_mean - slope * x_mean AS intercept FROM lines)
+"""
+
+LINEAR_TRENDS_SQL = with_fact_sql(
+    _TREND_MOMENTS_SQL + "SELECT x_column, n, x_mean, y_mean, slope, intercept FROM fitted"
+)
+
+TREND_BANDS_SQL = with_fact_sql(_TREND_MOMENTS_SQL + f"""
+, g AS (
+  SELECT f.*, CAST(i.idx AS INTEGER) AS idx, f.x_min + i.idx * ((f.x_max - f.x_min) / 99.0) AS x
+  FROM fitted f, (SELECT range AS idx FROM range(100)) i
+), b AS (
+  SELECT *, intercept + slope * x AS y_hat,
+    CASE WHEN n >= 3 AND sxx > 0 THEN {Z_95} * sqrt(greatest((syy - sxy * sxy / sxx) / (n - 2), 0.0))
+      * sqrt(1.0 / n + (x - x_mean) * (x - x_mean) / sxx) END AS half
+  FROM g
+)
+SELECT x_column, idx, x, y_hat, y_hat - half AS lower, y_hat + half AS upper FROM b
+""")
+
+_LONG_FEATURES_SQL = ", lf AS (" + " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS value FROM fact" for f in MODEL_FEATURES
+) + ")\n"
+
+FEATURE_MEANS_SQL = with_fact_sql(
+    _LONG_FEATURES_SQL
+    + "SELECT feature, CAST(count(value) AS BIGINT) AS n, avg(value) AS mean FROM lf GROUP BY feature"
+)
+
+FEATURE_CARDINALITY_SQL = with_fact_sql(
+    _LONG_FEATURES_SQL
+    + "SELECT feature, CAST(count(DISTINCT value) AS BIGINT) AS distinct_values FROM lf "
+    "WHERE value IS NOT NULL GROUP BY feature"
+)
+
+FEATURE_QUANTILES_SQL = with_fact_sql(
+    _LONG_FEATURES_SQL
+    + ", qv AS (SELECT feature, quantile_cont(value, 0.01) AS q01, quantile_cont(value, 0.99) AS q99 "
+    "FROM lf WHERE value IS NOT NULL GROUP BY feature), fl AS (SELECT DISTINCT feature FROM lf)\n"
+    "SELECT fl.feature, CAST(0.01 AS DOUBLE) AS q, qv.q01 AS value FROM fl LEFT JOIN qv ON fl.feature = qv.feature "
+    "UNION ALL SELECT fl.feature, CAST(0.99 AS DOUBLE), qv.q99 FROM fl LEFT JOIN qv ON fl.feature = qv.feature"
+)
+
+DISTINCT_FEATURE_VALUES_SQL = with_fact_sql(
+    _LONG_FEATURES_SQL
+    + ", dv AS (SELECT DISTINCT feature, value FROM lf WHERE value IS NOT NULL)\n"
+    "SELECT feature, CAST(row_number() OVER (PARTITION BY feature ORDER BY value) - 1 AS BIGINT) AS idx, "
+    "value FROM dv"
+)

@@ -245,3 +245,60 @@ FROM d
 def with_fact_sql(body: str) -> str:
     """Reference SQL that reads the fact table as a CTE named ``fact``."""
     return f"WITH fact AS ({FACT_ORDERS_SQL})\n{body}"
+
+
+# Reference SQL of the fact table's building blocks, reusing its CTEs.
+_BLOCKS = FACT_ORDERS_SQL[: FACT_ORDERS_SQL.index(",\nj AS (")]
+
+PARSE_ORDER_DATES_SQL = _BLOCKS + "\nSELECT " + ", ".join(("order_id", *ORDER_DATE_COLUMNS)) + " FROM o"
+
+PARSE_REVIEW_DATES_SQL = f"""
+SELECT review_id, order_id,
+  {parse_timestamp_sql('review_creation_date')} AS review_creation_date,
+  {parse_timestamp_sql('review_answer_timestamp')} AS review_answer_timestamp
+FROM order_reviews
+"""
+
+ITEMS_PER_ORDER_SQL = _BLOCKS + "\nSELECT order_id, nb_items, nb_sellers, price_total, freight_total FROM it"
+
+PAYMENTS_PER_ORDER_SQL = _BLOCKS + "\nSELECT order_id, payment_value, payment_installments FROM pay"
+
+FIRST_REVIEW_SCORE_SQL = _BLOCKS + "\nSELECT order_id, review_score FROM rv"
+
+FIRST_SELLER_SQL = _BLOCKS + "\nSELECT order_id, first_seller_id FROM it WHERE first_seller_id IS NOT NULL"
+
+ZIP_CENTROIDS_SQL = _BLOCKS + "\nSELECT CAST(zip AS BIGINT) AS zip_code_prefix, lat, lng FROM geo"
+
+SELLER_LOCATIONS_SQL = _BLOCKS + "\nSELECT seller_id, seller_city, seller_state, seller_lat, seller_lon FROM sl"
+
+BUYER_LOCATIONS_SQL = _BLOCKS + """
+SELECT b.customer_id, CAST(b.customer_zip_code_prefix AS BIGINT) AS customer_zip_code_prefix,
+  g.lat AS customer_lat, g.lng AS customer_lon
+FROM buyers b LEFT JOIN geo g ON b.customer_zip_code_prefix = g.zip
+"""
+
+ORDER_DELIVERY_SPANS_SQL = _BLOCKS + f"""
+, s AS (
+  SELECT o.order_id, o.order_delivered_customer_date, rv.review_score,
+    {floor_days_sql('o.order_purchase_timestamp', 'o.order_delivered_customer_date')} AS delivery_time_days,
+    {floor_days_sql('o.order_purchase_timestamp', 'o.order_estimated_delivery_date')}
+      AS estimated_delivery_time_days,
+    {floor_days_sql('o.order_estimated_delivery_date', 'o.order_delivered_customer_date')} AS delay_days
+  FROM o LEFT JOIN rv ON o.order_id = rv.order_id
+)
+SELECT order_id, delivery_time_days, estimated_delivery_time_days, delay_days,
+  CAST(CASE WHEN coalesce(delay_days, 0) > 0 THEN 1 ELSE 0 END AS INTEGER) AS is_late,
+  CAST(CASE WHEN review_score IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS has_review,
+  CAST(CASE WHEN order_delivered_customer_date IS NOT NULL THEN 1 ELSE 0 END AS INTEGER)
+    AS has_delivery_date
+FROM s
+"""
+
+PURCHASE_CALENDAR_SQL = _BLOCKS + """
+SELECT order_id, CAST(year(order_purchase_timestamp) AS INTEGER) AS purchase_year,
+  CAST(month(order_purchase_timestamp) AS INTEGER) AS purchase_month,
+  strftime(order_purchase_timestamp, '%Y-%m') AS purchase_year_month
+FROM o
+"""
+
+ORDER_DISTANCE_KM_SQL = with_fact_sql("SELECT order_id, distance_km FROM fact")

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.missing import nan_to_null
+from orderlens.plans.clean import with_clean_sql
+from orderlens.plans.fact import with_fact_sql
 
-_DELIVERED = F.col("order_delivered_customer_date").isNotNull()
-_SCORE = F.col("review_score")
+def _delivered() -> F.Column:
+    return F.col("order_delivered_customer_date").isNotNull()
+
+
+def _score() -> F.Column:
+    return F.col("review_score")
 
 
 def _share(num: F.Column, den: F.Column) -> F.Column:
@@ -42,10 +48,10 @@ def kpi_satisfaction(clean: DataFrame) -> DataFrame:
         clean.groupBy("is_late")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            *[F.count_if(_SCORE == k).alias(f"score_{k}") for k in range(1, 6)],
-            F.count(_SCORE).alias("reviewed"),
-            F.avg(_SCORE).alias("mean_score"),
-            F.count_if(_SCORE >= 4).alias("_satisfied"),
+            *[F.count_if(_score() == k).alias(f"score_{k}") for k in range(1, 6)],
+            F.count(_score()).alias("reviewed"),
+            F.avg(_score()).alias("mean_score"),
+            F.count_if(_score() >= 4).alias("_satisfied"),
         )
         .select(
             F.col("is_late").cast("int").alias("is_late"), "orders",
@@ -59,7 +65,7 @@ def kpi_satisfaction(clean: DataFrame) -> DataFrame:
 def kpi_logistics(clean: DataFrame) -> DataFrame:
     """Per purchase month, delivered orders only: spans, delay and late rate."""
     return (
-        clean.filter(_DELIVERED & F.col("purchase_year_month").isNotNull())
+        clean.filter(_delivered() & F.col("purchase_year_month").isNotNull())
         .groupBy("purchase_year_month")
         .agg(
             F.count(F.lit(1)).alias("delivered_orders"),
@@ -86,7 +92,7 @@ def kpi_geography(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("orders"),
             F.sum("price_total").alias("revenue"),
             F.avg("distance_km").alias("mean_distance_km"),
-            F.avg(_SCORE).alias("mean_score"),
+            F.avg(_score()).alias("mean_score"),
         )
     )
 
@@ -99,11 +105,11 @@ def seller_performance(clean: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.sum("price_total").alias("revenue"),
-            F.count_if(_DELIVERED).alias("delivered"),
-            F.count_if(_DELIVERED & (F.col("is_late") == 1)).alias("_late"),
-            F.avg(_SCORE).alias("mean_score"),
-            F.count(_SCORE).alias("_scored"),
-            F.count_if(_SCORE >= 4).alias("_satisfied"),
+            F.count_if(_delivered()).alias("delivered"),
+            F.count_if(_delivered() & (F.col("is_late") == 1)).alias("_late"),
+            F.avg(_score()).alias("mean_score"),
+            F.count(_score()).alias("_scored"),
+            F.count_if(_score() >= 4).alias("_satisfied"),
         )
         .select(
             "first_seller_id", "orders", "revenue", "delivered",
@@ -123,8 +129,8 @@ def state_flow(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("orders"),
             F.avg("distance_km").alias("mean_distance_km"),
             F.avg("delivery_time_days").alias("mean_delivery_days"),
-            F.avg(F.when(_DELIVERED, F.col("is_late"))).alias("late_rate"),
-            F.avg(_SCORE).alias("mean_score"),
+            F.avg(F.when(_delivered(), F.col("is_late"))).alias("late_rate"),
+            F.avg(_score()).alias("mean_score"),
         )
     )
 
@@ -136,9 +142,9 @@ def satisfaction_by_delay(fact: DataFrame) -> DataFrame:
         .groupBy("delay_days")
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.avg(F.when(_SCORE >= 4, 1.0).otherwise(0.0)).alias("satisfied_share"),
-            F.count(_SCORE).alias("reviewed"),
-            F.avg(_SCORE).alias("mean_score"),
+            F.avg(F.when(_score() >= 4, 1.0).otherwise(0.0)).alias("satisfied_share"),
+            F.count(_score()).alias("reviewed"),
+            F.avg(_score()).alias("mean_score"),
         )
     )
 
@@ -235,3 +241,96 @@ def dashboard_tables(clean: DataFrame) -> dict[str, DataFrame]:
         "kpi_logistics": kpi_logistics(clean),
         "kpi_geography": kpi_geography(clean),
     }
+
+
+# --- Reference SQL (DuckDB) over the raw tables. ---
+
+KPI_SALES_SQL = with_clean_sql("""
+SELECT purchase_year_month, CAST(count(*) AS BIGINT) AS orders, sum(price_total) AS item_revenue,
+  sum(freight_total) AS freight, sum(payment_value) AS payments, avg(payment_value) AS mean_order_value
+FROM clean WHERE purchase_year_month IS NOT NULL GROUP BY purchase_year_month
+""")
+
+KPI_SATISFACTION_SQL = with_clean_sql("""
+SELECT CAST(is_late AS INTEGER) AS is_late, CAST(count(*) AS BIGINT) AS orders,
+  CAST(count(*) FILTER (WHERE review_score = 1) AS BIGINT) AS score_1,
+  CAST(count(*) FILTER (WHERE review_score = 2) AS BIGINT) AS score_2,
+  CAST(count(*) FILTER (WHERE review_score = 3) AS BIGINT) AS score_3,
+  CAST(count(*) FILTER (WHERE review_score = 4) AS BIGINT) AS score_4,
+  CAST(count(*) FILTER (WHERE review_score = 5) AS BIGINT) AS score_5,
+  CAST(count(review_score) AS BIGINT) AS reviewed, avg(review_score) AS mean_score,
+  CAST(count(review_score) AS DOUBLE) / count(*) AS review_rate,
+  CASE WHEN count(review_score) > 0 THEN CAST(count(*) FILTER (WHERE review_score >= 4) AS DOUBLE)
+    / count(review_score) END AS satisfied_share
+FROM clean GROUP BY is_late
+""")
+
+KPI_LOGISTICS_SQL = with_clean_sql("""
+SELECT purchase_year_month, CAST(count(*) AS BIGINT) AS delivered_orders,
+  avg(delivery_time_days) AS mean_delivery_days, avg(estimated_delivery_time_days) AS mean_promised_days,
+  avg(delay_days) AS mean_delay_days, avg(is_late) AS late_rate
+FROM clean WHERE order_delivered_customer_date IS NOT NULL AND purchase_year_month IS NOT NULL
+GROUP BY purchase_year_month
+""")
+
+KPI_GEOGRAPHY_SQL = with_clean_sql("""
+SELECT customer_zip_code_prefix, max(customer_lat) AS customer_lat, max(customer_lon) AS customer_lon,
+  CAST(count(*) AS BIGINT) AS orders, sum(price_total) AS revenue, avg(distance_km) AS mean_distance_km,
+  avg(review_score) AS mean_score
+FROM clean WHERE customer_zip_code_prefix IS NOT NULL GROUP BY customer_zip_code_prefix
+""")
+
+SELLER_PERFORMANCE_SQL = with_clean_sql("""
+, g AS (
+  SELECT first_seller_id, CAST(count(*) AS BIGINT) AS orders, sum(price_total) AS revenue,
+    CAST(count(*) FILTER (WHERE order_delivered_customer_date IS NOT NULL) AS BIGINT) AS delivered,
+    count(*) FILTER (WHERE order_delivered_customer_date IS NOT NULL AND is_late = 1) AS late,
+    avg(review_score) AS mean_score, count(review_score) AS scored,
+    count(*) FILTER (WHERE review_score >= 4) AS satisfied
+  FROM clean WHERE first_seller_id IS NOT NULL GROUP BY first_seller_id
+)
+SELECT first_seller_id, orders, revenue, delivered,
+  CASE WHEN delivered > 0 THEN CAST(late AS DOUBLE) / delivered END AS late_rate, mean_score,
+  CASE WHEN scored > 0 THEN CAST(satisfied AS DOUBLE) / scored END AS satisfied_share
+FROM g
+""")
+
+STATE_FLOW_SQL = with_clean_sql("""
+SELECT customer_state, seller_state, CAST(count(*) AS BIGINT) AS orders,
+  avg(distance_km) AS mean_distance_km, avg(delivery_time_days) AS mean_delivery_days,
+  avg(CASE WHEN order_delivered_customer_date IS NOT NULL THEN is_late END) AS late_rate,
+  avg(review_score) AS mean_score
+FROM clean WHERE customer_state IS NOT NULL AND seller_state IS NOT NULL
+GROUP BY customer_state, seller_state
+""")
+
+SATISFACTION_BY_DELAY_SQL = with_fact_sql("""
+SELECT delay_days, CAST(count(*) AS BIGINT) AS orders,
+  avg(CASE WHEN review_score >= 4 THEN 1.0 ELSE 0.0 END) AS satisfied_share,
+  CAST(count(review_score) AS BIGINT) AS reviewed, avg(review_score) AS mean_score
+FROM fact WHERE delay_days IS NOT NULL GROUP BY delay_days
+""")
+
+CATEGORY_SATISFACTION_SQL = with_clean_sql("""
+, p AS (SELECT product_id, lower(trim(product_category_name)) AS category_name FROM products),
+names AS (
+  SELECT lower(trim(product_category_name)) AS category_name,
+    min(product_category_name_english) AS category_name_english
+  FROM category_translation GROUP BY 1
+),
+per_order AS (
+  SELECT p.category_name, i.order_id, count(*) AS n_rows,
+    sum(CASE WHEN isnan(i.price) THEN NULL ELSE i.price END) AS revenue
+  FROM order_items i LEFT JOIN p ON i.product_id = p.product_id
+  GROUP BY p.category_name, i.order_id
+),
+per_cat AS (
+  SELECT po.category_name, CAST(sum(po.n_rows) AS BIGINT) AS item_rows, CAST(count(*) AS BIGINT) AS orders,
+    sum(po.revenue) AS revenue, avg(c.is_late) AS late_share, avg(c.review_score) AS mean_score
+  FROM per_order po LEFT JOIN clean c ON po.order_id = c.order_id
+  GROUP BY po.category_name
+)
+SELECT pc.category_name, n.category_name_english, pc.item_rows, pc.orders, pc.revenue, pc.late_share,
+  pc.mean_score
+FROM per_cat pc LEFT JOIN names n ON pc.category_name IS NOT DISTINCT FROM n.category_name
+""")

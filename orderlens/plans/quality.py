@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from orderlens.functions.dates import is_unreadable_date
 from orderlens.operators.derive import ORDER_DATE_COLUMNS, REVIEW_DATE_COLUMNS
 from orderlens.operators.profile import table_null_profile
-from orderlens.sources.raw import NATURAL_KEYS
+from orderlens.functions.missing import NULL_TOKENS
+from orderlens.plans.fact import parse_timestamp_sql
+from orderlens.sources.raw import NATURAL_KEYS, RAW_SCHEMAS
 
 
 def _count_row(name: str, df: DataFrame) -> DataFrame:
@@ -129,3 +131,78 @@ def write_quarantine(bad: DataFrame, path: str) -> DataFrame:
 def raw_null_profile(t: dict[str, DataFrame]) -> DataFrame:
     """Null count and share of every column of every loaded raw table."""
     return reduce(DataFrame.unionByName, [table_null_profile(n, df) for n, df in t.items()])
+
+
+# --- Reference SQL (DuckDB) over the raw tables. ---
+
+
+def _unmatched_sql(name: str, table: str, key: str, ref: str, ref_key: str) -> str:
+    return (
+        f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS rows FROM {table} t "
+        f"WHERE t.{key} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM {ref} r WHERE r.{ref_key} = t.{key})"
+    )
+
+
+def _orders_without_sql(name: str, child: str) -> str:
+    return (
+        f"SELECT '{name}', CAST(count(DISTINCT o.order_id) AS BIGINT) FROM order_headers o "
+        f"WHERE o.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {child} c WHERE c.order_id = o.order_id)"
+    )
+
+
+ORPHAN_KEYS_REPORT_SQL = "\nUNION ALL ".join([
+    _unmatched_sql("orders_unknown_customer", "order_headers", "customer_id", "buyers", "customer_id"),
+    _unmatched_sql("items_unknown_order", "order_items", "order_id", "order_headers", "order_id"),
+    _unmatched_sql("items_unknown_seller", "order_items", "seller_id", "sellers", "seller_id"),
+    _unmatched_sql("items_unknown_product", "order_items", "product_id", "products", "product_id"),
+    _unmatched_sql("payments_unknown_order", "order_payments", "order_id", "order_headers", "order_id"),
+    _unmatched_sql("reviews_unknown_order", "order_reviews", "order_id", "order_headers", "order_id"),
+    _unmatched_sql("buyers_zip_without_points", "buyers", "customer_zip_code_prefix", "geolocation",
+                   "geolocation_zip_code_prefix"),
+    _unmatched_sql("sellers_zip_without_points", "sellers", "seller_zip_code_prefix", "geolocation",
+                   "geolocation_zip_code_prefix"),
+    _orders_without_sql("orders_without_items", "order_items"),
+    _orders_without_sql("orders_without_payments", "order_payments"),
+    _orders_without_sql("orders_without_reviews", "order_reviews"),
+])
+
+RAW_DUPLICATE_REPORT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS exact_copies, "
+    f"[{', '.join(repr(k) for k in keys)}] AS key_columns, "
+    f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(keys)} FROM {t})) AS BIGINT) "
+    f"AS key_surplus FROM {t}"
+    for t, keys in NATURAL_KEYS.items()
+)
+
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+QUARANTINE_BAD_DATES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {id_col} AS row_id, '{c}' AS column_name, "
+    f"CAST({c} AS VARCHAR) AS bad_text FROM {table} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({_TOKENS_SQL}) AND ({parse_timestamp_sql(c)}) IS NULL"
+    for table, (id_col, cols) in DATE_SOURCES.items()
+    for c in cols
+)
+
+
+def _raw_null_sql(table: str) -> str:
+    parts = []
+    for c, t in RAW_SCHEMAS[table]:
+        kind = t.simpleString()
+        if kind == "string":
+            cond = f"{c} IS NULL OR {c} IN ({_TOKENS_SQL})"
+        elif kind == "double":
+            cond = f"{c} IS NULL OR isnan({c})"
+        else:
+            cond = f"{c} IS NULL"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+            f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS null_count, "
+            f"CAST(count(*) FILTER (WHERE {cond}) AS DOUBLE) / count(*) AS null_share FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+RAW_NULL_PROFILE_SQL = "\nUNION ALL ".join(_raw_null_sql(t) for t in RAW_SCHEMAS)

@@ -167,3 +167,15 @@ def stream_quarantine_bad_dates(spark: SparkSession, folder: str, root: str) ->
     _await_all(queries)
     parts = [append_log(spark, f"{root}/quarantine/{t}") for t in DATE_SOURCES]
     return parts[0].unionByName(parts[1])
+
+
+# --- Reference SQL (DuckDB) over the raw tables. ---
+
+# Arrival order of a single stored file is its row order.
+STREAM_FIRST_REVIEW_SCORES_SQL = """
+WITH r AS (SELECT order_id, review_score, row_number() OVER () AS rn FROM order_reviews)
+SELECT order_id,
+  CAST(first(review_score ORDER BY rn) FILTER (WHERE review_score IS NOT NULL) AS BIGINT) AS review_score,
+  CAST(count(*) AS BIGINT) AS reviews
+FROM r WHERE order_id IS NOT NULL GROUP BY order_id
+"""
