@@ -182,7 +182,10 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     from orderlens.plans.publish import publish_fact
 
     fact = build_fact_orders(read_raw_tables(spark, folder, FACT_INPUTS))
-    return publish_fact(fact, new_run_dir(spark, "layers"))
+    published = publish_fact(fact, new_run_dir(spark, "layers"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), "fact")
+    _MEMO.setdefault(key, published.persist(StorageLevel.MEMORY_AND_DISK))
+    return published
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,13 +320,7 @@ def logit_fit_by_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def scenario_grid(spark: SparkSession, folder: str) -> DataFrame:
     """What-if rows for each of the five features, each swept over its default grid."""
-    fact = fact_table(spark, folder)
-    means = models.feature_mean_values(fact)
-    parts = [models.scenario_grid(fact, f, means=means) for f in models.FEATURES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return models.scenario_grids(fact_table(spark, folder), tuple(models.FEATURES))
 
 
 def partial_dependence(spark: SparkSession, folder: str) -> DataFrame:

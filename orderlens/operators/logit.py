@@ -23,10 +23,8 @@ INTERCEPT = "Intercept"
 Z_95 = 1.959964
 
 # Largest number of models whose coefficients are broadcast to the design rows; beyond it
-# the coefficient table is joined with a shuffle.
+# the coefficient table is joined with a shuffle. Each model is one row of k doubles.
 MAX_BROADCAST_MODELS = 100_000
-# Up to this many models the coefficients are inlined in the plan as a literal map.
-MAX_LITERAL_MODELS = 1_000
 
 
 class CollinearFeatures(ValueError):
@@ -99,8 +97,12 @@ def _array_lit(values) -> F.Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
 
-def _dot(x: F.Column, beta: F.Column) -> F.Column:
-    return F.aggregate(F.zip_with(x, beta, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+def _dot(x: F.Column, beta: F.Column, k: int) -> F.Column:
+    """``sum(x[i] * beta[i])`` as plain arithmetic, so it compiles into the stage's code."""
+    out = x[0] * beta[0]
+    for i in range(1, k):
+        out = out + x[i] * beta[i]
+    return out
 
 
 def fit_logit_models(
@@ -113,6 +115,7 @@ def fit_logit_models(
     y_col: str = "y",
     max_iter: int = 35,
     tol: float = 1e-8,
+    stall_after: int | None = None,
 ) -> dict[tuple, LogitFit]:
     """Fit one logistic model per group of ``design``.
 
@@ -138,32 +141,29 @@ def fit_logit_models(
                     break
                 if not group_cols:
                     rows = design.select("*", _array_lit(betas[()]).alias("_beta"))
-                elif len(live) <= MAX_LITERAL_MODELS:
-                    # Few models: the coefficients travel inside the plan as a map literal.
-                    gkey = F.struct(*[F.col(c) for c in group_cols]) if len(group_cols) > 1 else F.col(group_cols[0])
-                    lookup = F.create_map(*[
-                        v for kk in live for v in (
-                            (F.struct(*[F.lit(x) for x in kk]) if len(group_cols) > 1 else F.lit(kk[0])),
-                            _array_lit(betas[kk]),
-                        )
-                    ])
-                    rows = design.select("*", F.element_at(lookup, gkey).alias("_beta")).filter(
-                        F.col("_beta").isNotNull()
-                    )
                 else:
+                    # One row of coefficients per live model, joined to the design rows by
+                    # the group key (broadcast while the model count is bounded).
                     schema = ", ".join(
                         [f"`{c}` {design.schema[c].dataType.simpleString()}" for c in group_cols]
-                        + ["_beta array<double>"]
+                        + [f"_b{i} double" for i in range(k)]
+                    )
+                    bdf = spark.createDataFrame(
+                        [(*kk, *[float(v) for v in betas[kk]]) for kk in live], schema
                     )
-                    bdf = spark.createDataFrame([(*kk, [float(v) for v in betas[kk]]) for kk in live], schema)
                     right = F.broadcast(bdf) if len(live) <= MAX_BROADCAST_MODELS else bdf
-                    rows = design.join(right, group_cols)
-            eta = _dot(F.col(x_col), F.col("_beta"))
+                    rows = design.join(right, group_cols).withColumn(
+                        "_beta", F.array(*[F.col(f"_b{i}") for i in range(k)])
+                    )
+            eta = _dot(F.col(x_col), F.col("_beta"), k)
             rows = rows.withColumn("_eta", eta).withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))))
             y = F.col(y_col)
             w = F.col("_p") * (F.lit(1.0) - F.col("_p"))
             ll = y * F.col("_eta") - (F.greatest(F.col("_eta"), F.lit(0.0)) + F.log1p(F.exp(-F.abs(F.col("_eta")))))
-            aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(ll).alias("ll")]
+            aggs = [
+                F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(ll).alias("ll"),
+                F.max(F.abs(y - F.col("_p"))).alias("max_resid"),
+            ]
             aggs += [F.sum((y - F.col("_p")) * F.col(x_col)[i]).alias(f"g{i}") for i in range(k)]
             aggs += [F.sum(w * F.col(x_col)[i] * F.col(x_col)[j]).alias(f"h{i}_{j}") for i, j in pairs]
             stats = rows.groupBy(*group_cols).agg(*aggs).collect()
@@ -182,8 +182,23 @@ def fit_logit_models(
                     h[i, j] = h[j, i] = r[f"h{i}_{j}"]
                 h = h[np.ix_(act, act)]
                 info = {"n": int(r["n"]), "sy": int(round(r["sy"] or 0)), "ll": float(r["ll"] or 0.0), "h": h}
+                prev = last.get(kk)
                 last[kk] = info
                 names = [term_names[i] for i in act]
+                if info["n"] < len(act) + 1 or info["sy"] in (0, info["n"]) or (
+                    it > 0 and (r["max_resid"] or 0.0) < 1e-8
+                ):
+                    # Too few rows, one class only, or every row predicted perfectly
+                    # (complete separation): no finite maximum exists.
+                    done[kk] = LogitFit(kk, names, betas[kk][act], None, info["n"], info["sy"], info["ll"],
+                                        converged=False, iterations=it)
+                    continue
+                if stall_after is not None and it >= stall_after and prev is not None and (
+                    abs(info["ll"] - prev["ll"]) < 1e-9
+                ):
+                    done[kk] = LogitFit(kk, names, betas[kk][act], None, info["n"], info["sy"], info["ll"],
+                                        converged=False, iterations=it)
+                    continue
                 d = np.sqrt(np.clip(np.diag(h), 0, None))
                 singular = np.any(d == 0)
                 if not singular:

@@ -154,7 +154,7 @@ def logit_fit_by_state(fact: DataFrame, state_col: str = "customer_state") -> Da
     contributes no rows; the other states are unaffected.
     """
     design = design_frame(fact.filter(F.col(state_col).isNotNull()), FEATURES, satisfied(), [state_col])
-    fits = fit_logit_models(design, len(TERMS), [state_col], list(range(len(TERMS))), TERMS)
+    fits = fit_logit_models(design, len(TERMS), [state_col], list(range(len(TERMS))), TERMS, stall_after=12)
     rows = []
     for (state,), fit in sorted(fits.items()):
         if not fit.exists or fit.std_err is None:
@@ -172,23 +172,41 @@ def logit_fit_by_state(fact: DataFrame, state_col: str = "customer_state") -> Da
 # --- What-if rows and partial dependence ---------------------------------------------
 
 
+def default_grids(fact: DataFrame, features: list[str], n_points: int = 100) -> dict[str, list[float]]:
+    """Default sweep of each feature, for all features in shared passes.
+
+    Up to five distinct values are used as they are (one pass counts each feature's
+    distinct values); otherwise ``n_points`` values evenly spaced from the 0.01
+    to the 0.99 quantile, ends included (one exact quantile search for all features).
+    """
+    from orderlens.operators.stats import long_features
+
+    long = long_features(fact, tuple(features)).filter(F.col("value").isNotNull())
+    counts = {
+        r["feature"]: r["n"]
+        for r in long.groupBy("feature").agg(F.count_distinct("value").alias("n")).collect()
+    }
+    small = [f for f in features if counts.get(f, 0) <= 5]
+    grids: dict[str, list[float]] = {f: [] for f in features}
+    if small:
+        rows = long.filter(F.col("feature").isin(*small)).distinct().collect()
+        for r in rows:
+            grids[r["feature"]].append(float(r["value"]))
+        for f in small:
+            grids[f].sort()
+    large = [f for f in features if f not in small]
+    if large:
+        qs = exact_quantiles(long.filter(F.col("feature").isin(*large)), (0.01, 0.99))
+        for f in large:
+            lo, hi = qs[(f, 0.01)], qs[(f, 0.99)]
+            grids[f] = [lo] if n_points == 1 else [lo + i * (hi - lo) / (n_points - 1) for i in range(n_points)]
+    return grids
+
+
 def _grid_values(fact: DataFrame, feature: str, grid: list[float] | None, n_points: int) -> list[float]:
     if grid is not None:
         return [float(v) for v in grid]
-    col = F.col(feature).cast("double")
-    few = (
-        fact.select(col.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-        .distinct().limit(6).collect()
-    )
-    if len(few) <= 5:
-        return sorted(float(r["v"]) for r in few)
-    qs = exact_quantiles(
-        fact.select(F.lit(feature).alias("feature"), col.alias("value")), (0.01, 0.99)
-    )
-    lo, hi = qs[(feature, 0.01)], qs[(feature, 0.99)]
-    if n_points == 1:
-        return [lo]
-    return [lo + i * (hi - lo) / (n_points - 1) for i in range(n_points)]
+    return default_grids(fact, [feature], n_points)[feature]
 
 
 def feature_mean_values(fact: DataFrame) -> dict[str, float | None]:
@@ -205,6 +223,10 @@ def scenario_grid(
         raise ValueError(f"unknown model feature {feature!r}; expected one of {FEATURES}")
     means = means or feature_mean_values(fact)
     values = _grid_values(fact, feature, grid, n_points)
+    return _scenario_rows(fact, feature, values, means)
+
+
+def _scenario_rows(fact: DataFrame, feature: str, values: list[float], means: dict) -> DataFrame:
     rows = [
         (feature, i, *[(v if f == feature else means[f]) for f in FEATURES])
         for i, v in enumerate(values)
@@ -230,14 +252,25 @@ def partial_dependence(
 PDP_FEATURES = ("delivery_time_days", "delay_days", "price_total", "nb_items")
 
 
-def partial_dependence_all(
-    fact: DataFrame, features: tuple[str, ...] = PDP_FEATURES, coefs: dict[str, float] | None = None
-) -> DataFrame:
-    """Partial dependence curves of several features in one long frame."""
-    coefs = coefs or coefficients(fit_multivariate(fact))
+def scenario_grids(fact: DataFrame, features: tuple[str, ...], n_points: int = 100) -> DataFrame:
+    """``scenario_grid`` of several features with their default grids, in one frame."""
     means = feature_mean_values(fact)
+    grids = default_grids(fact, list(features), n_points)
     out = None
     for f in features:
-        d = partial_dependence(fact, f, coefs=coefs, means=means)
+        d = _scenario_rows(fact, f, grids[f], means)
         out = d if out is None else out.unionByName(d)
     return out
+
+
+def partial_dependence_all(
+    fact: DataFrame, features: tuple[str, ...] = PDP_FEATURES, coefs: dict[str, float] | None = None
+) -> DataFrame:
+    """Partial dependence curves of several features in one long frame."""
+    coefs = coefs or coefficients(fit_multivariate(fact))
+    g = scenario_grids(fact, features)
+    value = F.coalesce(*[F.when(F.col("feature") == f, F.col(f)) for f in features])
+    return g.select(
+        "feature", "idx", value.alias("value"),
+        probability(coefs, FEATURES).alias("predicted_probability"),
+    )
