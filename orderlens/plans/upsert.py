@@ -50,6 +50,9 @@ def order_batches(orders: DataFrame) -> DataFrame:
 def split_inputs(tables: dict[str, DataFrame], staging: str) -> list[str]:
     """Write the order-keyed tables and buyers partitioned by batch; return batch ids.
 
+    Buyers are copied into each batch that references them, so an id shared by orders of
+    several months is found by all of them.
+
     Reviews keep their stored row order as columns, since the first score depends on it.
     """
     spark = tables["order_headers"].sparkSession
@@ -59,9 +62,10 @@ def split_inputs(tables: dict[str, DataFrame], staging: str) -> list[str]:
             BATCH, F.coalesce(F.col(BATCH), F.lit(UNKNOWN))
         )
         tagged.write.mode("overwrite").partitionBy(BATCH).parquet(f"{staging}/{name}")
+    # A buyer id goes to every batch holding one of its orders (once per batch).
     buyer_batches = (
         tables["order_headers"].select("order_id", "customer_id").join(batches, "order_id")
-        .groupBy("customer_id").agg(F.min(BATCH).alias(BATCH))
+        .select("customer_id", BATCH).distinct()
     )
     tables["buyers"].join(buyer_batches, "customer_id", "left").withColumn(
         BATCH, F.coalesce(F.col(BATCH), F.lit(UNKNOWN))

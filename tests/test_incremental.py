@@ -43,3 +43,14 @@ def test_stream_quarantine_appends_each_value_once(spark, sf0001):
     assert_same_rows(pipelines.stream_quarantine_bad_dates(spark, sf0001, root), expected)
     passed = spark.read.parquet(f"{root}/passed/order_headers")
     assert passed.count() == spark.read.parquet(f"{sf0001}/order_headers.parquet").count()
+
+
+def test_upsert_on_odd_rows_matches_the_batch_rule(spark):
+    """Repeated order ids and buyer ids shared across months."""
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        return
+    root = new_run_dir(spark, f"upsert-odd-{uuid.uuid4().hex[:6]}")
+    assert_same_rows(upsert.upsert_fact_orders(spark, folder, root), duck(folder, DEDUPED_FACT_TABLE_SQL))

@@ -66,3 +66,18 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf001, name, sql):
     got = getattr(jobs, name)(spark, sf001)
     assert_same_rows(got, duck(sf001, sql))
+
+
+ODD_SKIP = {"upsert_fact_orders", "stream_fact_orders", "stream_kpi_sales", "stream_first_review_scores"}
+
+
+@pytest.mark.parametrize("name,sql", [c for c in CASES if c[0] not in ODD_SKIP],
+                         ids=[c[0] for c in CASES if c[0] not in ODD_SKIP])
+def test_job_matches_reference_sql_on_odd_rows(spark, name, sql):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    import os
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows folder beside the scale folders")
+    assert_same_rows(getattr(jobs, name)(spark, folder), duck(folder, sql))
