@@ -183,8 +183,11 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
     fact = build_fact_orders(read_raw_tables(spark, folder, FACT_INPUTS))
     published = publish_fact(fact, new_run_dir(spark, "layers"))
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), "fact")
-    _MEMO.setdefault(key, published.persist(StorageLevel.MEMORY_AND_DISK))
+    # Later analyses read the published table, provided its files split into enough tasks
+    # to keep every core busy (a small table can come back as one file).
+    if published.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        key = (spark.sparkContext.applicationId, folder.rstrip("/"), "fact")
+        _MEMO.setdefault(key, published.persist(StorageLevel.MEMORY_AND_DISK))
     return published
 
 
