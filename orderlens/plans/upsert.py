@@ -12,11 +12,16 @@ spans two batches, the merge rewrites only that batch's slice of the table, into
 version folder; a small commit record then points the batch at it. A stop before the
 record leaves the old version in force, so resuming reruns the batch; rerunning a
 committed batch rewrites the same rows. The table is the union of committed versions.
+
+Since batches hold disjoint order ids and commit separately, several merges run at once as
+concurrent Spark jobs; each batch is small next to the cluster, and running them side by
+side hides the fixed cost of each job's stages.
 """
 
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +61,9 @@ def split_inputs(tables: dict[str, DataFrame], staging: str) -> list[str]:
     Reviews keep their stored row order as columns, since the first score depends on it.
     """
     spark = tables["order_headers"].sparkSession
-    batches = order_batches(tables["order_headers"])
+    # The order-to-batch map is computed once and written, then read by every table's split.
+    order_batches(tables["order_headers"]).write.mode("overwrite").parquet(f"{staging}/_order_batches")
+    batches = spark.read.parquet(f"{staging}/_order_batches")
     for name in ORDER_KEYED:
         tagged = tables[name].join(batches, "order_id", "left").withColumn(
             BATCH, F.coalesce(F.col(BATCH), F.lit(UNKNOWN))
@@ -114,11 +121,14 @@ def read_table(spark: SparkSession, target: str, versions: dict[str, str] | None
     return spark.read.parquet(*paths).select(*FACT_COLUMNS)
 
 
-def merge_batch(spark: SparkSession, staging: str, target: str, batch: str, versions: dict[str, str]) -> str:
-    """Replace the rows of the order ids in ``batch``; write a new version, then commit it."""
+def merge_batch(spark: SparkSession, staging: str, target: str, batch: str, current: str | None) -> str:
+    """Replace the rows of the order ids in ``batch``; write a new version, then commit it.
+
+    ``current`` is the batch's version in force, if any.
+    """
     new_rows = batch_fact(spark, staging, batch)
-    if batch in versions:
-        old = spark.read.parquet(f"{target}/data/{versions[batch]}").select(*FACT_COLUMNS)
+    if current is not None:
+        old = spark.read.parquet(f"{target}/data/{current}").select(*FACT_COLUMNS)
         merged = old.join(new_rows.select("order_id"), "order_id", "left_anti").select(*FACT_COLUMNS)
         merged = merged.unionByName(new_rows)
     else:
@@ -137,11 +147,13 @@ def upsert_fact_orders(
     root: str,
     stop_after: int | None = None,
     rerun: tuple[str, ...] = (),
+    parallel_merges: int = 8,
 ) -> DataFrame:
     """Merge every batch of ``folder``'s orders into the fact table under ``root``.
 
     Committed batches are skipped unless listed in ``rerun``; ``stop_after`` stops after
     that many merges (a deliberate stop, to resume later with the same ``root``).
+    Up to ``parallel_merges`` merges run at once.
     """
     staging, target = f"{root}/staging", f"{root}/fact_orders"
     marker = f"{staging}/_batches"
@@ -153,12 +165,11 @@ def upsert_fact_orders(
             "overwrite"
         ).json(marker)
     versions = committed(spark, target)
-    merges = 0
-    for batch in order:
-        if batch in versions and batch not in rerun:
-            continue
-        if stop_after is not None and merges >= stop_after:
-            break
-        versions[batch] = merge_batch(spark, staging, target, batch, versions)
-        merges += 1
+    pending = [b for b in order if b not in versions or b in rerun]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_merges)) as pool:
+        runs = {b: pool.submit(merge_batch, spark, staging, target, b, versions.get(b)) for b in pending}
+        for batch, run in runs.items():
+            versions[batch] = run.result()
     return read_table(spark, target, versions)
