@@ -124,7 +124,16 @@ def fit_logit_models(
     group (or one list for all); the other positions are ignored. Returns fits by group key.
     """
     spark = design.sparkSession
-    design = design.select(*group_cols, x_col, y_col).persist(StorageLevel.MEMORY_AND_DISK)
+    design = design.select(*group_cols, x_col, y_col)
+    if spark.sparkContext.getCheckpointDir():
+        # A reliable checkpoint cuts the lineage: each Newton step then plans over a small
+        # scan instead of re-analysing the whole upstream plan, and a lost executor
+        # costs a re-read of the files rather than a rebuild of the input.
+        design = design.checkpoint(eager=True)
+        cached = False
+    else:
+        design = design.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = True
     try:
         pairs = [(i, j) for i in range(k) for j in range(i, k)]
         keys: list[tuple] | None = None
@@ -230,7 +239,8 @@ def fit_logit_models(
                                     info["sy"], info["ll"], converged=False, iterations=max_iter)
         return done
     finally:
-        design.unpersist()
+        if cached:
+            design.unpersist()
 
 
 def design_frame(df: DataFrame, features: list[str], target: F.Column, group_cols: list[str] | None = None) -> DataFrame:
