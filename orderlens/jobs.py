@@ -370,6 +370,14 @@ def state_flow(spark: SparkSession, folder: str) -> DataFrame:
     return marts.state_flow(clean_table(spark, folder))
 
 
+def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.repeat_buyers(clean_table(spark, folder))
+
+
+def repeat_rate_by_first_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.repeat_rate_by_first_delivery(clean_table(spark, folder))
+
+
 def category_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     return marts.category_satisfaction(
         _raw(spark, folder, "order_items"), _raw(spark, folder, "products"),

@@ -233,6 +233,47 @@ def seller_delay_quantiles_approx(clean: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
+def repeat_buyers(clean: DataFrame) -> DataFrame:
+    """Per person (``customer_unique_id``): orders, first and last purchase month, late
+    deliveries, mean score, and whether the person's first order arrived late.
+
+    The first order is the earliest by purchase time (order id breaks ties); orders without
+    a purchase time never count as first. ``min_by`` over that ordering is a combinable
+    aggregate, so a person with a huge share of orders still costs one buffer per task.
+    ``first_order_late`` is null when the first order was never delivered.
+    """
+    ts = F.col("order_purchase_timestamp")
+    first_key = F.when(ts.isNotNull(), F.struct(ts, F.col("order_id")))
+    first_late = F.when(_delivered(), F.col("is_late").cast("int"))
+    return (
+        clean.filter(F.col("customer_unique_id").isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.min("purchase_year_month").alias("first_purchase_month"),
+            F.max("purchase_year_month").alias("last_purchase_month"),
+            F.count_if(_delivered()).alias("delivered_orders"),
+            F.count_if(_delivered() & (F.col("is_late") == 1)).alias("late_orders"),
+            F.avg(_score()).alias("mean_score"),
+            F.min_by(first_late, first_key).alias("first_order_late"),
+        )
+    )
+
+
+def repeat_rate_by_first_delivery(clean: DataFrame) -> DataFrame:
+    """Per lateness of a person's first order (1 late, 0 on time, null never delivered):
+    people, people who ordered again, and the share who did."""
+    return (
+        repeat_buyers(clean)
+        .groupBy("first_order_late")
+        .agg(
+            F.count(F.lit(1)).alias("people"),
+            F.count_if(F.col("orders") > 1).alias("repeat_people"),
+        )
+        .withColumn("repeat_share", _share(F.col("repeat_people"), F.col("people")))
+    )
+
+
 def dashboard_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The four dashboard tables, all read from the same clean rows."""
     return {
@@ -334,3 +375,32 @@ SELECT pc.category_name, n.category_name_english, pc.item_rows, pc.orders, pc.re
   pc.mean_score
 FROM per_cat pc LEFT JOIN names n ON pc.category_name IS NOT DISTINCT FROM n.category_name
 """)
+
+REPEAT_BUYERS_SQL = with_clean_sql("""
+, firsts AS (
+  SELECT customer_unique_id,
+    CASE WHEN order_delivered_customer_date IS NOT NULL THEN CAST(is_late AS INTEGER) END AS first_order_late,
+    row_number() OVER (PARTITION BY customer_unique_id
+                       ORDER BY order_purchase_timestamp, order_id NULLS FIRST) AS rn
+  FROM clean WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+),
+per_person AS (
+  SELECT customer_unique_id, CAST(count(*) AS BIGINT) AS orders,
+    min(purchase_year_month) AS first_purchase_month, max(purchase_year_month) AS last_purchase_month,
+    CAST(count(*) FILTER (WHERE order_delivered_customer_date IS NOT NULL) AS BIGINT) AS delivered_orders,
+    CAST(count(*) FILTER (WHERE order_delivered_customer_date IS NOT NULL AND is_late = 1) AS BIGINT)
+      AS late_orders,
+    avg(review_score) AS mean_score
+  FROM clean WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id
+)
+SELECT p.*, f.first_order_late
+FROM per_person p LEFT JOIN firsts f ON p.customer_unique_id = f.customer_unique_id AND f.rn = 1
+""")
+
+REPEAT_RATE_BY_FIRST_DELIVERY_SQL = f"""
+WITH rb AS ({REPEAT_BUYERS_SQL})
+SELECT first_order_late, CAST(count(*) AS BIGINT) AS people,
+  CAST(count(*) FILTER (WHERE orders > 1) AS BIGINT) AS repeat_people,
+  CAST(count(*) FILTER (WHERE orders > 1) AS DOUBLE) / count(*) AS repeat_share
+FROM rb GROUP BY first_order_late
+"""

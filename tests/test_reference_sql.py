@@ -59,6 +59,8 @@ CASES = [
     ("seller_performance", marts.SELLER_PERFORMANCE_SQL),
     ("state_flow", marts.STATE_FLOW_SQL),
     ("category_satisfaction", marts.CATEGORY_SATISFACTION_SQL),
+    ("repeat_buyers", marts.REPEAT_BUYERS_SQL),
+    ("repeat_rate_by_first_delivery", marts.REPEAT_RATE_BY_FIRST_DELIVERY_SQL),
 ]
 
 
