@@ -274,6 +274,49 @@ def repeat_rate_by_first_delivery(clean: DataFrame) -> DataFrame:
     )
 
 
+def instalment_band(n: F.Column) -> F.Column:
+    """Instalment bands of the sales dashboard: 1 (also 0 or missing, which the cleaning
+    rules read as a single payment), 2-3, 4-6, 7-12 and 13+."""
+    return (
+        F.when(n.isNull() | (n <= 1), F.lit("1"))
+        .when(n <= 3, F.lit("2-3"))
+        .when(n <= 6, F.lit("4-6"))
+        .when(n <= 12, F.lit("7-12"))
+        .otherwise(F.lit("13+"))
+    )
+
+
+def payment_mix_by_month(payments: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per purchase month, payment type and instalment band: orders, payment rows and value.
+
+    Payment rows are first reduced per (order, type, band), so an order with very many
+    payment rows reaches the join as a handful of rows; the join then shuffles both sides
+    on ``order_id`` against the one-row-per-order clean table. An order paid two ways
+    counts once under each type.
+    """
+    per_order = (
+        payments.filter(F.col("order_id").isNotNull())
+        .groupBy(
+            "order_id", "payment_type",
+            instalment_band(F.col("payment_installments")).alias("instalment_band"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("payment_rows"),
+            F.sum(nan_to_null("payment_value")).alias("payment_value"),
+        )
+    )
+    months = clean.filter(F.col("purchase_year_month").isNotNull()).select("order_id", "purchase_year_month")
+    return (
+        per_order.join(months, "order_id")
+        .groupBy("purchase_year_month", "payment_type", "instalment_band")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("payment_rows").alias("payment_rows"),
+            F.sum("payment_value").alias("payment_value"),
+        )
+    )
+
+
 def dashboard_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The four dashboard tables, all read from the same clean rows."""
     return {
@@ -404,3 +447,23 @@ SELECT first_order_late, CAST(count(*) AS BIGINT) AS people,
   CAST(count(*) FILTER (WHERE orders > 1) AS DOUBLE) / count(*) AS repeat_share
 FROM rb GROUP BY first_order_late
 """
+
+PAYMENT_MIX_BY_MONTH_SQL = with_clean_sql("""
+, banded AS (
+  SELECT order_id, payment_type,
+    CASE WHEN payment_installments IS NULL OR payment_installments <= 1 THEN '1'
+      WHEN payment_installments <= 3 THEN '2-3' WHEN payment_installments <= 6 THEN '4-6'
+      WHEN payment_installments <= 12 THEN '7-12' ELSE '13+' END AS instalment_band,
+    CASE WHEN isnan(payment_value) THEN NULL ELSE payment_value END AS payment_value
+  FROM order_payments WHERE order_id IS NOT NULL
+),
+per_order AS (
+  SELECT order_id, payment_type, instalment_band, count(*) AS payment_rows, sum(payment_value) AS payment_value
+  FROM banded GROUP BY order_id, payment_type, instalment_band
+)
+SELECT c.purchase_year_month, p.payment_type, p.instalment_band, CAST(count(*) AS BIGINT) AS orders,
+  CAST(sum(p.payment_rows) AS BIGINT) AS payment_rows, sum(p.payment_value) AS payment_value
+FROM per_order p JOIN clean c ON p.order_id = c.order_id
+WHERE c.purchase_year_month IS NOT NULL
+GROUP BY c.purchase_year_month, p.payment_type, p.instalment_band
+""")

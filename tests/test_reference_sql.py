@@ -61,6 +61,7 @@ CASES = [
     ("category_satisfaction", marts.CATEGORY_SATISFACTION_SQL),
     ("repeat_buyers", marts.REPEAT_BUYERS_SQL),
     ("repeat_rate_by_first_delivery", marts.REPEAT_RATE_BY_FIRST_DELIVERY_SQL),
+    ("payment_mix_by_month", marts.PAYMENT_MIX_BY_MONTH_SQL),
 ]
 
 
