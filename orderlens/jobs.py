@@ -382,6 +382,10 @@ def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return marts.payment_mix_by_month(_raw(spark, folder, "order_payments"), clean_table(spark, folder))
 
 
+def delivery_promise_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.delivery_promise_accuracy(clean_table(spark, folder))
+
+
 def category_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     return marts.category_satisfaction(
         _raw(spark, folder, "order_items"), _raw(spark, folder, "products"),

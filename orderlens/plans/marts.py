@@ -317,6 +317,46 @@ def payment_mix_by_month(payments: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+PROMISE_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
+
+
+def delivery_promise_accuracy(clean: DataFrame) -> DataFrame:
+    """Per buyer state and purchase month, the distribution of promised minus actual
+    delivery days over delivered orders (positive: the order beat its estimate).
+
+    Margins are whole days, so the exact ``percentile`` keeps one count per distinct
+    margin: its buffer stays small however many orders a state and month hold, and it
+    combines across tasks before the shuffle.
+    """
+    margin = (F.col("estimated_delivery_time_days") - F.col("delivery_time_days")).alias("margin_days")
+    rows = clean.filter(
+        _delivered() & F.col("customer_state").isNotNull() & F.col("purchase_year_month").isNotNull()
+    ).select("customer_state", "purchase_year_month", margin).filter(F.col("margin_days").isNotNull())
+    q = F.col("_q")
+    return (
+        rows.groupBy("customer_state", "purchase_year_month")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.avg("margin_days").alias("mean_margin_days"),
+            F.stddev("margin_days").alias("stddev_margin_days"),
+            F.min("margin_days").alias("min_margin_days"),
+            F.percentile("margin_days", list(PROMISE_QUANTILES)).alias("_q"),
+            F.max("margin_days").alias("max_margin_days"),
+            F.count_if(F.col("margin_days") > 0).alias("_early"),
+            F.count_if(F.col("margin_days") == 0).alias("_on_day"),
+        )
+        .select(
+            "customer_state", "purchase_year_month", "orders", "mean_margin_days",
+            "stddev_margin_days", "min_margin_days",
+            *[q[i].alias(f"p{round(p * 100)}_margin_days") for i, p in enumerate(PROMISE_QUANTILES)],
+            "max_margin_days",
+            _share(F.col("_early"), F.col("orders")).alias("early_share"),
+            _share(F.col("_on_day"), F.col("orders")).alias("on_day_share"),
+            _share(F.col("orders") - F.col("_early") - F.col("_on_day"), F.col("orders")).alias("late_share"),
+        )
+    )
+
+
 def dashboard_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The four dashboard tables, all read from the same clean rows."""
     return {
@@ -467,3 +507,24 @@ FROM per_order p JOIN clean c ON p.order_id = c.order_id
 WHERE c.purchase_year_month IS NOT NULL
 GROUP BY c.purchase_year_month, p.payment_type, p.instalment_band
 """)
+
+DELIVERY_PROMISE_ACCURACY_SQL = with_clean_sql("""
+, m AS (
+  SELECT customer_state, purchase_year_month,
+    estimated_delivery_time_days - delivery_time_days AS margin_days
+  FROM clean
+  WHERE order_delivered_customer_date IS NOT NULL AND customer_state IS NOT NULL
+    AND purchase_year_month IS NOT NULL
+    AND estimated_delivery_time_days IS NOT NULL AND delivery_time_days IS NOT NULL
+)
+SELECT customer_state, purchase_year_month, CAST(count(*) AS BIGINT) AS orders,
+  avg(margin_days) AS mean_margin_days, stddev_samp(margin_days) AS stddev_margin_days,
+  min(margin_days) AS min_margin_days,
+  quantile_cont(margin_days, 0.1) AS p10_margin_days, quantile_cont(margin_days, 0.25) AS p25_margin_days,
+  quantile_cont(margin_days, 0.5) AS p50_margin_days, quantile_cont(margin_days, 0.75) AS p75_margin_days,
+  quantile_cont(margin_days, 0.9) AS p90_margin_days, max(margin_days) AS max_margin_days,
+  CAST(count(*) FILTER (WHERE margin_days > 0) AS DOUBLE) / count(*) AS early_share,
+  CAST(count(*) FILTER (WHERE margin_days = 0) AS DOUBLE) / count(*) AS on_day_share,
+  CAST(count(*) FILTER (WHERE margin_days < 0) AS DOUBLE) / count(*) AS late_share
+FROM m GROUP BY customer_state, purchase_year_month
+""")

@@ -62,6 +62,7 @@ CASES = [
     ("repeat_buyers", marts.REPEAT_BUYERS_SQL),
     ("repeat_rate_by_first_delivery", marts.REPEAT_RATE_BY_FIRST_DELIVERY_SQL),
     ("payment_mix_by_month", marts.PAYMENT_MIX_BY_MONTH_SQL),
+    ("delivery_promise_accuracy", marts.DELIVERY_PROMISE_ACCURACY_SQL),
 ]
 
 
