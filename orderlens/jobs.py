@@ -386,6 +386,10 @@ def delivery_promise_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return marts.delivery_promise_accuracy(clean_table(spark, folder))
 
 
+def seller_review_text_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.seller_review_text_profile(_raw(spark, folder, "order_reviews"), clean_table(spark, folder))
+
+
 def category_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
     return marts.category_satisfaction(
         _raw(spark, folder, "order_items"), _raw(spark, folder, "products"),

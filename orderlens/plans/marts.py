@@ -357,6 +357,42 @@ def delivery_promise_accuracy(clean: DataFrame) -> DataFrame:
     )
 
 
+def seller_review_text_profile(reviews: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per first seller: review rows, the share that carry a comment, mean comment length
+    in characters, and the comment share among unhappy (score 1-2) and happy (4-5)
+    reviews, to see whether unhappy buyers write more.
+
+    A comment is a message that is not blank. Reviews are reduced per order before the
+    join, so an order with very many review rows reaches the shuffle as one row.
+    """
+    msg = F.col("review_comment_message")
+    commented = msg.isNotNull() & (F.length(F.trim(msg)) > 0)
+    score = F.col("review_score")
+    per_order = (
+        reviews.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count_if(commented).alias("commented"),
+            F.sum(F.when(commented, F.length(msg))).alias("comment_chars"),
+            F.count_if(score <= 2).alias("unhappy"),
+            F.count_if((score <= 2) & commented).alias("unhappy_commented"),
+            F.count_if(score >= 4).alias("happy"),
+            F.count_if((score >= 4) & commented).alias("happy_commented"),
+        )
+    )
+    sellers = clean.filter(F.col("first_seller_id").isNotNull()).select("order_id", "first_seller_id")
+    sums = ["reviews", "commented", "comment_chars", "unhappy", "unhappy_commented", "happy", "happy_commented"]
+    g = per_order.join(sellers, "order_id").groupBy("first_seller_id").agg(*[F.sum(c).alias(c) for c in sums])
+    return g.select(
+        "first_seller_id", "reviews", "commented",
+        _share(F.col("commented"), F.col("reviews")).alias("comment_share"),
+        _share(F.col("comment_chars"), F.col("commented")).alias("mean_comment_chars"),
+        _share(F.col("unhappy_commented"), F.col("unhappy")).alias("unhappy_comment_share"),
+        _share(F.col("happy_commented"), F.col("happy")).alias("happy_comment_share"),
+    )
+
+
 def dashboard_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The four dashboard tables, all read from the same clean rows."""
     return {
@@ -528,3 +564,28 @@ SELECT customer_state, purchase_year_month, CAST(count(*) AS BIGINT) AS orders,
   CAST(count(*) FILTER (WHERE margin_days < 0) AS DOUBLE) / count(*) AS late_share
 FROM m GROUP BY customer_state, purchase_year_month
 """)
+
+SELLER_REVIEW_TEXT_PROFILE_SQL = with_clean_sql("""
+, r AS (
+  SELECT order_id, review_score AS score, review_comment_message AS msg,
+    review_comment_message IS NOT NULL AND length(trim(review_comment_message)) > 0 AS commented
+  FROM order_reviews WHERE order_id IS NOT NULL
+),
+g AS (
+  SELECT c.first_seller_id, CAST(count(*) AS BIGINT) AS reviews,
+    CAST(count(*) FILTER (WHERE r.commented) AS BIGINT) AS commented,
+    sum(CASE WHEN r.commented THEN length(r.msg) END) AS comment_chars,
+    count(*) FILTER (WHERE r.score <= 2) AS unhappy,
+    count(*) FILTER (WHERE r.score <= 2 AND r.commented) AS unhappy_commented,
+    count(*) FILTER (WHERE r.score >= 4) AS happy,
+    count(*) FILTER (WHERE r.score >= 4 AND r.commented) AS happy_commented
+  FROM r JOIN clean c ON r.order_id = c.order_id
+  WHERE c.first_seller_id IS NOT NULL GROUP BY c.first_seller_id
+)
+SELECT first_seller_id, reviews, commented,
+  CAST(commented AS DOUBLE) / reviews AS comment_share,
+  CASE WHEN commented > 0 THEN CAST(comment_chars AS DOUBLE) / commented END AS mean_comment_chars,
+  CASE WHEN unhappy > 0 THEN CAST(unhappy_commented AS DOUBLE) / unhappy END AS unhappy_comment_share,
+  CASE WHEN happy > 0 THEN CAST(happy_commented AS DOUBLE) / happy END AS happy_comment_share
+FROM g
+""")

@@ -63,6 +63,7 @@ CASES = [
     ("repeat_rate_by_first_delivery", marts.REPEAT_RATE_BY_FIRST_DELIVERY_SQL),
     ("payment_mix_by_month", marts.PAYMENT_MIX_BY_MONTH_SQL),
     ("delivery_promise_accuracy", marts.DELIVERY_PROMISE_ACCURACY_SQL),
+    ("seller_review_text_profile", marts.SELLER_REVIEW_TEXT_PROFILE_SQL),
 ]
 
 
