@@ -31,6 +31,7 @@ _SLICE = 1 << 20  # bytes hashed at a time
 _rng = np.random.Generator(np.random.PCG64(20240229))
 _NEAR = _rng.integers(1, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FAR = _rng.integers(1, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FAR[0] = 1  # so that a short word hashes alike with and without long ones beside it
 
 
 class Words(NamedTuple):
@@ -54,20 +55,34 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def hash_words(column: pa.Array, letters: np.ndarray = ALNUM) -> Words:
-    """Hash every word of every row; ``letters`` says which bytes words are made of."""
+def lower(raw: np.ndarray) -> np.ndarray:
+    """The bytes with ASCII letters in lower case."""
+    return _LOWER[raw]
+
+
+class Spans(NamedTuple):
+    text: np.ndarray  # uint8, the bytes of all rows
+    first: np.ndarray  # each word's first byte
+    size: np.ndarray  # each word's length in bytes
+    start: np.ndarray  # rows + 1 entries: row r has words start[r]:start[r + 1]
+
+
+def word_spans(column: pa.Array, letters: np.ndarray = ALNUM, fold: bool = True) -> Spans:
+    """Find every word of every row; ``letters`` says which bytes words are made of."""
     raw, rows = utf8(column)
-    if not len(raw):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(rows), np.int64))
-    low = _LOWER[raw]
+    low = lower(raw) if fold else raw
     inside = letters[low]
-    after = np.empty_like(inside)  # whether the byte before, in the same row, is in a word
-    after[0], after[1:] = False, inside[:-1]
+    after = np.zeros_like(inside)  # whether the byte before, in the same row, is in a word
+    after[1:] = inside[:-1]
     after[rows[:-1][rows[:-1] < len(raw)]] = False
     first = np.flatnonzero(inside & ~after)
-    if not len(first):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(rows), np.int64))
-    size = np.add.reduceat(inside, first, dtype=np.int64)  # a word's bytes: up to the next first byte only gaps follow
+    # A word's bytes: from it up to the next first byte, only gaps follow.
+    size = np.add.reduceat(inside, first, dtype=np.int64) if len(first) else first
+    return Spans(low, first, size, np.searchsorted(first, rows))
+
+
+def hash_spans(text: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash the bytes ``text[first:first + size]`` of every span; no span may be empty."""
     out = np.empty(len(first), np.uint64)
     done = 0
     while done < len(first):
@@ -75,12 +90,18 @@ def hash_words(column: pa.Array, letters: np.ndarray = ALNUM) -> Words:
         begin, length = first[done:upto], size[done:upto]
         total = np.cumsum(length)
         place = np.arange(total[-1]) - np.repeat(total - length, length)
-        value = low[place + np.repeat(begin, length)].astype(np.uint64) * _NEAR[place & 4095]
+        value = text[place + np.repeat(begin, length)].astype(np.uint64) * _NEAR[place & 4095]
         if length.max() > 4096:
             value *= _FAR[(place >> 12) & 4095]
         out[done:upto] = np.add.reduceat(value, total - length) + length.astype(np.uint64)
         done = upto
-    return Words(mix(out), np.searchsorted(first, rows))
+    return mix(out)
+
+
+def hash_words(column: pa.Array, letters: np.ndarray = ALNUM) -> Words:
+    """Hash every word of every row."""
+    found = word_spans(column, letters)
+    return Words(hash_spans(found.text, found.first, found.size), found.start)
 
 
 def grams(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
