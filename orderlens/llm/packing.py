@@ -21,19 +21,42 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm.tables import lists, read, written
-from orderlens.llm.words import NOT_SPACE, hash_spans, word_spans
+from orderlens.llm.words import NOT_SPACE, Spans, hash_spans, lower, word_spans
 from orderlens.session import new_run_dir
 
 SEQUENCE = 4096
 #: Words whose tokens a task remembers; beyond it, it starts afresh.
 REMEMBERED = 2_000_000
+#: Words handed to the tokenizer at a time.
+TOGETHER = 20_000
+
+#: Bytes behind which no tokenizer pattern reaches back when a mark of ``MARKS`` follows.
+_PLAIN = np.zeros(256, bool)
+_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+_MARKS = np.zeros(256, bool)
+_MARKS[list(b".,;:!?#$%&*")] = True
+
+
+def _parts(column: pa.Array) -> Spans:
+    """Words that white space separates, with the punctuation behind a word as its own part.
+
+    Upper and lower case are one here, unless a text may hold the tokenizer's special tokens.
+    """
+    text, first, size, start = word_spans(column, NOT_SPACE, fold=False)
+    if b"<|" not in text.tobytes():
+        text = lower(text)
+    cuts = np.flatnonzero(_MARKS[text[1:]] & _PLAIN[text[:-1]]) + 1
+    begin = np.sort(np.concatenate((first, cuts)), kind="stable")
+    word = np.searchsorted(first, begin, side="right") - 1
+    end = np.minimum(np.append(begin[1:], len(text)), (first + size)[word])
+    return Spans(text, begin, end - begin, np.searchsorted(begin, np.append(first, len(text))[start]))
 
 
 class WordTokens:
     """Token ids of words that white space separates, each distinct word tokenized once.
 
-    Only for tokenizers that drop white space and never join words across it, so that a
-    text's ids are its words' ids in order.
+    Only for tokenizers that ignore white space and letter case and split punctuation from
+    words, so that a text's ids are its parts' ids in order.
     """
 
     def __init__(self, path: str) -> None:
@@ -47,7 +70,11 @@ class WordTokens:
         self.ids = np.zeros(0, np.int32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = [
+            e.ids
+            for i in range(0, len(words), TOGETHER)
+            for e in self.tokenizer.encode_batch_fast(words[i : i + TOGETHER], add_special_tokens=False)
+        ]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))])
@@ -59,7 +86,7 @@ class WordTokens:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows in order, and where each row's begin (rows + 1 entries)."""
-        text, first, size, rows = word_spans(column, NOT_SPACE, fold=False)
+        text, first, size, rows = _parts(column)
         distinct, at, which = np.unique(hash_spans(text, first, size), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED:
             self._forget()
@@ -153,9 +180,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE, end_id: int =
     folder = new_run_dir(docs.sparkSession, "packing")
     tokens = written(_tokenized(docs, tokenizer, end_id), f"{folder}/tokens")
     totals = tokens.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("total"))
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per task
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per task of pass 1
     offsets = totals.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
-    placed = tokens.join(offsets, "part").select("doc_id", (F.col("before") + F.col("offset")).alias("at"), "ids")
+    placed = tokens.join(F.broadcast(offsets), "part").select("doc_id", (F.col("before") + F.col("offset")).alias("at"), "ids")
     return _cut(placed, length)
 
 
