@@ -90,7 +90,8 @@ class WordTokens:
         distinct, at, which = np.unique(hash_spans(text, first, size), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED:
             self._forget()
-        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        at_most = np.minimum(np.searchsorted(self.hashes, distinct), len(self.hashes) - 1)
+        new = self.hashes[at_most] != distinct if len(self.hashes) else np.ones(len(distinct), bool)
         if new.any():
             raw = text.tobytes()
             spans = zip(first[at[new]].tolist(), size[at[new]].tolist())
@@ -118,8 +119,8 @@ def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, done = _word_tokens(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for i in range(0, batch.num_rows, 2000):
-                some = batch.slice(i, 2000)
+            for i in range(0, batch.num_rows, 1000):
+                some = batch.slice(i, 1000)
                 ids, starts = words.encode(some["text"])
                 ids = np.insert(ids, starts[1:], end_id)
                 starts = starts + np.arange(len(starts))
