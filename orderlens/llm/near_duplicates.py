@@ -12,12 +12,20 @@
 
 Within a band group not every pair is compared. Each pass compares the members with one
 pivot (then 2, 4, ... pivots), skips pairs that earlier links already connect, and retires
-the pivots. The passes end when every group is connected or used up, so no link between
-unconnected documents is lost, and a large group of copies costs one comparison per member.
+the pivots. That links groups of copies at the cost of one comparison per member.
+
+What is left after two passes are documents that share much, but too little, with many
+others, such as a long passage that thousands quote. They are grouped anew by their rarest
+shingles: two sets that reach the threshold must share one of these, and a common passage is
+not among them. For the smaller set it is even one of about half as many, its core; only
+documents with a shingle in their core are pivots of its group. The passes go on over these
+groups until all are connected or used up, so no link between unconnected documents is lost.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +41,10 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Estimates this far below the threshold (over four standard errors) need no exact check.
 MARGIN = 0.1
+#: Passes over the band groups before the rest is grouped by rare shingles.
+BAND_PASSES = 2
+#: Counters that tell rare shingles from common ones; shingles may share one.
+COUNTERS = 1 << 18
 
 _EMPTY = np.uint32(0xFFFFFFFF)
 #: For each bucket (column), the order in which it asks the others for a value.
@@ -136,6 +148,65 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, letters: np.ndarray
     return map_batches(pairs.join(side("a"), "a").join(side("b"), "b"), work, "b long, a long").select("a", "b")
 
 
+def _shingle_counts(docs: DataFrame, size: int, letters: np.ndarray) -> np.ndarray:
+    """How many shingles fall on each of a fixed number of counters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            shingles = shingle_sets(hash_words(batch["text"], letters), size)[0]
+            total += np.bincount((shingles & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.record_batch({"counter": pa.array(used), "n": pa.array(total[used])})
+
+    counts = np.zeros(COUNTERS, np.int64)
+    sums = docs.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
+    found = sums.toArrow()
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rare_shingles(docs: DataFrame, size: int, letters: np.ndarray, percent: int) -> DataFrame:
+    """Group documents by their rarest shingles, as many as a linked document cannot all lack."""
+    counts = _shingle_counts(docs, size, letters)
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        shingles, starts = shingle_sets(hash_words(batch["text"], letters), size)
+        sizes = np.diff(starts)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((shingles, counts[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)], row))
+        rank = np.arange(len(row)) - starts[row]
+        few = sizes - (percent * sizes + 99) // 100 + 1
+        core = sizes - (2 * percent * sizes + 99 + percent) // (100 + percent) + 1
+        take = rank < few[row]
+        return pa.record_batch({
+            "band": pa.array(shingles[order][take].view(np.int64)),
+            "doc_id": batch["doc_id"].take(pa.array(row[take])), "core": pa.array((rank < core[row])[take]),
+        })
+
+    return map_batches(docs, work, "band long, doc_id long, core boolean")
+
+
+def _shared(members: DataFrame) -> DataFrame:
+    """Members of groups that hold a possible pivot and another document."""
+    return _several(members, "doc_id")
+
+
+def _several(members: DataFrame, column: str) -> DataFrame:
+    groups = members.groupBy("band").agg(F.min(column).alias("x"), F.max(column).alias("y"), F.max("core").alias("core"))
+    return members.join(groups.where("x < y and core").select("band"), "band", "left_semi")
+
+
+def _unlike(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Members, with their labels, of groups that links do not connect yet."""
+    if labels is None:
+        return members.withColumn("label", F.col("doc_id"))
+    live = members.join(labels, members.doc_id == labels.node, "left").select(
+        "band", "doc_id", "core", F.coalesce("component", "doc_id").alias("label")
+    )
+    return _several(live, "label")
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 5, percent: int = 80, letters: np.ndarray = ALNUM
 ) -> DataFrame:
@@ -161,22 +232,20 @@ def near_duplicates(
             F.sequence(F.lit(0), F.lit(BANDS - 1)),
             lambda b: F.xxhash64(b, F.substring("registers", b * (2 * ROWS) + 1, F.lit(2 * ROWS))),
         )).alias("band"),
-        "doc_id",
+        "doc_id", F.lit(True).alias("core"),
     )
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x < y")
-    members = written(bands.join(shared.select("band"), "band", "left_semi"), f"{folder}/members")
+    members = written(_shared(bands), f"{folder}/members")
     labels = links = None
-    turn = 0
+    turn = step = 0
     while True:
         here = f"{folder}/turn={turn}"
-        live = members.withColumn("label", F.col("doc_id"))
-        if labels is not None:
-            live = members.join(labels, members.doc_id == labels.node, "left").select(
-                "band", "doc_id", F.coalesce("component", "doc_id").alias("label")
-            )
-            unlike = live.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-            live = written(live.join(unlike.select("band"), "band", "left_semi"), f"{here}/live")
-        pivots = live.groupBy("band", F.pmod(F.hash("doc_id"), F.lit(1 << turn)).alias("part")).agg(
+        live = written(_unlike(members, labels), f"{here}/live")
+        if turn == BAND_PASSES:
+            rest = docs.join(live.select("doc_id").distinct(), "doc_id", "left_semi")
+            rare = _rare_shingles(written(rest, f"{folder}/rest"), shingle, letters, percent)
+            live = written(_unlike(written(_shared(rare), f"{folder}/rare"), labels), f"{folder}/rare-live")
+            step = 0
+        pivots = live.where("core").groupBy("band", F.pmod(F.hash("doc_id"), F.lit(1 << step)).alias("part")).agg(
             F.min(F.struct("doc_id", "label")).alias("pivot")
         ).select("band", "pivot")
         pairs = written(
@@ -185,16 +254,17 @@ def near_duplicates(
             .distinct(),
             f"{here}/pairs",
         )
-        if pairs.isEmpty():
+        if pairs.isEmpty() and (turn >= BAND_PASSES or live.isEmpty()):
             break
         likely = written(_estimated(pairs, known.select("doc_id", "registers"), percent / 100 - MARGIN), f"{here}/likely")
         found = written(_confirmed(likely, docs, shingle, letters, percent).distinct(), f"{here}/links")
-        links = found if links is None else links.union(found)
-        labels = written(components(links, f"{here}/components"), f"{here}/labels")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            labels = written(components(links, f"{here}/components"), f"{here}/labels")
         members = live.join(
             pivots.select("band", F.col("pivot.doc_id").alias("doc_id")), ["band", "doc_id"], "left_anti"
-        ).select("band", "doc_id")
-        turn += 1
+        ).select("band", "doc_id", "core")
+        turn, step = turn + 1, step + 1
 
     groups = classes
     if labels is not None:
