@@ -26,7 +26,7 @@ def _as_column(c: Column | str) -> Column:
 
 def parse_timestamp(text: Column | str) -> Column:
     """Read a date text as ``TIMESTAMP_NTZ``; null when it is not a readable date."""
-    t = F.trim(_as_column(text).cast("string"))
+    t = F.btrim(_as_column(text).cast("string"), F.lit(" \t\n\x0b\f\r"))
     return F.when(t.rlike(DATE_TEXT_PATTERN), t.try_cast("timestamp_ntz"))
 
 

@@ -1,18 +1,17 @@
 """Exact, linearly interpolated quantiles without holding a column in one task.
 
-Spark's exact ``percentile`` keeps every value of a group in one buffer. Here each wanted
-rank is found by narrowing: a Greenwald-Khanna sketch (``percentile_approx``) brackets the
-rank within a few ``n / accuracy`` positions, an exact count places the bracket, and only
-the distinct values inside the bracket (with their multiplicities) reach the driver. A
-bracket that still holds too many rows is narrowed again. Every pass is one partial
-aggregate over the data for all groups and ranks at once.
+Spark's exact ``percentile`` keeps every distinct value of a group in one buffer. Here equal
+values are counted first, so a value that repeats often is one row. The counts are then
+dealt out by value range: each range's total places it, only the ranges that hold a wanted
+rank are looked into, and a running sum inside them finds the value. Nothing but the ranges'
+totals and the values found reaches the driver, whatever the number of rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -23,111 +22,52 @@ def _targets(n: int, q: float) -> tuple[int, int, float]:
 
 
 def exact_quantiles(
-    long_df: DataFrame,
-    qs: tuple[float, ...],
-    group_col: str = "feature",
-    value_col: str = "value",
-    accuracy: int = 10_000,
-    max_collect: int = 200_000,
-    max_rounds: int = 8,
-) -> dict[tuple[str, float], float | None]:
+    long_df: DataFrame, qs: tuple[float, ...], group_col: str = "feature", value_col: str = "value"
+) -> dict[tuple[str, float], float]:
     """Map ``(group, q)`` to the interpolated quantile of the group's non-null values.
 
     ``long_df`` holds one ``(group, value)`` row per observation. Groups without values
     are absent from the result.
     """
-    data = long_df.select(
-        F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v")
-    ).filter(F.col("v").isNotNull() & ~F.isnan("v"))
-    counts = {r["g"]: r["n"] for r in data.groupBy("g").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    # One search per (group, rank); each quantile needs the two ranks around it.
-    state: dict[tuple[str, int], dict] = {}
-    for g, n in counts.items():
-        for q in qs:
-            r0, r1, _ = _targets(n, q)
-            for r in (r0, r1):
-                state[(g, r)] = {"lo": None, "hi": None, "offset": 0}
-    found: dict[tuple[str, int], float] = {}
-
-    def in_bracket(k) -> F.Column:
-        s = state[k]
-        c = F.col("g") == F.lit(k[0])
-        if s["lo"] is not None:
-            c = c & (F.col("v") >= F.lit(s["lo"]))
-        if s["hi"] is not None:
-            c = c & (F.col("v") <= F.lit(s["hi"]))
-        return c
-
-    for _ in range(max_rounds):
-        keys = [k for k in state if k not in found]
-        if not keys:
-            break
-        size_row = data.agg(*[F.count_if(in_bracket(k)).alias(f"m{i}") for i, k in enumerate(keys)]).collect()[0]
-        sizes = {k: size_row[f"m{i}"] for i, k in enumerate(keys)}
-        small = [k for k in keys if sizes[k] <= max_collect]
-        large = [k for k in keys if sizes[k] > max_collect]
-        if small:
-            # Distinct values of the small brackets with their multiplicities.
-            tagged = data.select(
-                "v",
-                F.explode(
-                    F.filter(
-                        F.array(*[F.when(in_bracket(k), F.lit(i)) for i, k in enumerate(small)]),
-                        lambda x: x.isNotNull(),
-                    )
-                ).alias("k"),
-            )
-            hist: dict[int, list[tuple[float, int]]] = {}
-            for row in tagged.groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")).collect():
-                hist.setdefault(row["k"], []).append((row["v"], row["c"]))
-            for i, k in enumerate(small):
-                want = k[1] - state[k]["offset"]
-                seen, value = 0, None
-                for v, c in sorted(hist.get(i, [])):
-                    seen += c
-                    if seen > want:
-                        value = v
-                        break
-                found[k] = value
-        if large:
-            eps = 3.0 / accuracy
-            probs = {}
-            for k in large:
-                p = (k[1] - state[k]["offset"] + 0.5) / sizes[k]
-                probs[k] = [max(0.0, p - eps), min(1.0, p + eps)]
-            brow = data.agg(*[
-                F.percentile_approx(F.when(in_bracket(k), F.col("v")), probs[k], accuracy).alias(f"b{i}")
-                for i, k in enumerate(large)
-            ]).collect()[0]
-            bounds = {k: brow[f"b{i}"] for i, k in enumerate(large)}
-            crow = data.agg(*[
-                F.count_if(in_bracket(k) & (F.col("v") < F.lit(bounds[k][0]))).alias(f"c{i}")
-                for i, k in enumerate(large)
-            ]).collect()[0]
-            for i, k in enumerate(large):
-                lo, hi = bounds[k]
-                below = state[k]["offset"] + crow[f"c{i}"]
-                if below <= k[1]:
-                    state[k]["lo"], state[k]["offset"] = lo, below
-                state[k]["hi"] = hi
-    missing = [k for k in state if k not in found]
-    if missing:
-        raise RuntimeError(f"quantile search did not converge for {missing}")
-
-    out: dict[tuple[str, float], float | None] = {}
-    for g, n in counts.items():
+    counted = (
+        long_df.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v"))
+        .filter(F.col("v").isNotNull() & ~F.isnan("v"))
+        .groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+        .repartitionByRange("g", "v").withColumn("part", F.spark_partition_id())
+        .checkpoint()  # every pass below must see the same ranges
+    )
+    totals = counted.groupBy("g", "part").agg(F.sum("c").alias("c")).orderBy("g", "part").collect()
+    sizes: dict[str, int] = {}
+    begins: dict[tuple[str, int], int] = {}
+    for row in totals:
+        begins[row["g"], row["part"]] = sizes.get(row["g"], 0)
+        sizes[row["g"]] = sizes.get(row["g"], 0) + row["c"]
+    ranks = {(g, r) for g, n in sizes.items() for q in qs for r in _targets(n, q)[:2]}
+    wanted = []
+    for g, rank in sorted(ranks):
+        part, begin = max((p, b) for (h, p), b in begins.items() if h == g and b <= rank)
+        wanted.append((g, part, rank, rank - begin))
+    if not wanted:
+        return {}
+    kind = counted.select("g", "part", F.lit(0).cast("long").alias("rank"), F.lit(0).cast("long").alias("place")).schema
+    look_up = F.broadcast(long_df.sparkSession.createDataFrame(wanted, kind))  # two rows per quantile
+    running = F.sum("c").over(Window.partitionBy("g", "part").orderBy("v"))
+    found = (
+        counted.join(look_up.select("g", "part").distinct(), ["g", "part"], "left_semi")
+        .withColumn("upto", running).join(look_up, ["g", "part"])
+        .filter((F.col("place") < F.col("upto")) & (F.col("place") >= F.col("upto") - F.col("c")))
+    )
+    value = {(r["g"], r["rank"]): r["v"] for r in found.select("g", "rank", "v").collect()}
+    out = {}
+    for g, n in sizes.items():
         for q in qs:
             r0, r1, frac = _targets(n, q)
-            v0, v1 = found[(g, r0)], found[(g, r1)]
-            out[(g, q)] = v0 + frac * (v1 - v0)
+            out[g, q] = value[g, r0] + frac * (value[g, r1] - value[g, r0])
     return out
 
 
-def exact_quantile_frame(long_df: DataFrame, groups: tuple[str, ...], qs: tuple[float, ...], **kw) -> DataFrame:
+def exact_quantile_frame(long_df: DataFrame, groups: tuple[str, ...], qs: tuple[float, ...]) -> DataFrame:
     """``(feature, q, value)`` rows for every group and quantile; null for empty groups."""
-    res = exact_quantiles(long_df, qs, **kw)
+    res = exact_quantiles(long_df, qs)
     rows = [(g, float(q), res.get((g, q))) for g in groups for q in qs]
     return long_df.sparkSession.createDataFrame(rows, "feature string, q double, value double")
-
-

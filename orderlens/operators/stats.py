@@ -189,7 +189,8 @@ def trend_bands_bootstrap(
         df.select(F.explode(arr).alias("t")).select("t.*")
         .filter(F.col("x").isNotNull() & F.col("y").isNotNull())
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
-        .withColumn("w", _poisson1(F.rand(seed)))
+        .withColumn("u", F.rand(seed))  # one draw per weight, compared with every step below
+        .withColumn("w", _poisson1(F.col("u")))
         .filter(F.col("w") > 0)
     )
     fits = rows.groupBy("x_column", "b").agg(
@@ -238,10 +239,9 @@ def feature_means(df: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) ->
 
 
 def feature_cardinality(df: DataFrame, features: tuple[str, ...] = MODEL_FEATURES) -> DataFrame:
-    """Exact distinct non-null values per feature, compared as numbers."""
+    """Exact distinct non-null values per feature, compared as numbers; 0 if all are null."""
     return (
         long_features(df, features)
-        .filter(F.col("value").isNotNull())
         .groupBy("feature")
         .agg(F.count_distinct("value").cast("bigint").alias("distinct_values"))
     )
@@ -372,8 +372,7 @@ FEATURE_MEANS_SQL = with_fact_sql(
 
 FEATURE_CARDINALITY_SQL = with_fact_sql(
     _LONG_FEATURES_SQL
-    + "SELECT feature, CAST(count(DISTINCT value) AS BIGINT) AS distinct_values FROM lf "
-    "WHERE value IS NOT NULL GROUP BY feature"
+    + "SELECT feature, CAST(count(DISTINCT value) AS BIGINT) AS distinct_values FROM lf GROUP BY feature"
 )
 
 FEATURE_QUANTILES_SQL = with_fact_sql(

@@ -6,6 +6,8 @@ that reads it: callers build from the raw layer and write to the analytics layer
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +15,18 @@ from orderlens.plans.marts import dashboard_tables
 from orderlens.sources.ingest import ensure_namespace, replace_table
 
 ANALYTICS = "analytics"
+log = logging.getLogger(__name__)
 
 
 def publish_fact(fact: DataFrame, layer_root: str, namespace: str = ANALYTICS) -> DataFrame:
-    """Write ``fact`` as ``<namespace>.fact_orders`` under ``layer_root``; return the table."""
+    """Write ``fact`` as ``<namespace>.fact_orders`` under ``layer_root``; log its size, return the table."""
     spark = fact.sparkSession
     ensure_namespace(spark, namespace, f"{layer_root}/{namespace}")
     location = f"{layer_root}/{namespace}/fact_orders"
     replace_table(fact, namespace, "fact_orders", location)
-    return spark.read.parquet(location)
+    table = spark.read.parquet(location)
+    log.info("published %s.fact_orders: %d rows, %d columns", namespace, table.count(), len(table.columns))
+    return table
 
 
 def publish_dashboards(clean: DataFrame, layer_root: str, namespace: str = ANALYTICS) -> DataFrame:

@@ -6,12 +6,12 @@ unknown or has no readable purchase time form a last batch). The split is writte
 Parquet partitioned by batch, so each merge reads only its own batch. Zip centroids and
 seller locations are reduced once and shared by every batch.
 
-Each merge builds the fact rows of its batch, keeps one row per order id (the cleaning
-rule), and replaces the rows of the order ids it touches. Because an order id never
-spans two batches, the merge rewrites only that batch's slice of the table, into a new
-version folder; a small commit record then points the batch at it. A stop before the
-record leaves the old version in force, so resuming reruns the batch; rerunning a
-committed batch rewrites the same rows. The table is the union of committed versions.
+Exports arrive in deliveries, each with a name of its own and with all rows of the orders it
+holds, new or changed. Each merge builds the fact rows of one batch of a delivery, keeps one
+row per order id (the cleaning rule) and writes them to a new version folder; a commit record
+then puts the version in force. Records are only ever added, so a stop at any point leaves
+the last complete version in force, and resuming reruns the batch. In the table, an order's
+row comes from the latest delivery that holds it, also when its purchase month has changed.
 
 Since batches hold disjoint order ids and commit separately, several merges run at once as
 concurrent Spark jobs; each batch is small next to the cluster, and running them side by
@@ -20,6 +20,7 @@ side hides the fixed cost of each job's stages.
 
 from __future__ import annotations
 
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -36,6 +37,7 @@ from orderlens.plans.clean import dedupe_orders
 from orderlens.plans.fact import FACT_COLUMNS, FACT_SCHEMA, assemble_fact
 from orderlens.sources.raw import FACT_INPUTS, SOURCE_FILE, SOURCE_ROW, read_raw_tables
 from orderlens.functions.dates import parse_timestamp
+from orderlens.session import path_exists
 
 BATCH = "_batch"
 UNKNOWN = "unknown"
@@ -103,42 +105,45 @@ def batch_fact(spark: SparkSession, staging: str, batch: str) -> DataFrame:
     return dedupe_orders(fact)
 
 
-def committed(spark: SparkSession, target: str) -> dict[str, str]:
-    """Batch id to the version folder in force, from the commit records."""
-    try:
-        rows = spark.read.json(f"{target}/_commits/*").collect()
-    except Exception:
-        return {}
-    return {r["batch"]: r["version"] for r in rows}
+COMMIT_SCHEMA = "delivery string, seq int, batch string, attempt long, version string"
+PLAN_SCHEMA = "delivery string, seq int, pos int, batch string"
 
 
-def read_table(spark: SparkSession, target: str, versions: dict[str, str] | None = None) -> DataFrame:
-    """The fact table: the union of every committed batch version."""
-    versions = committed(spark, target) if versions is None else versions
-    if not versions:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    paths = [f"{target}/data/{v}" for v in versions.values()]
-    return spark.read.parquet(*paths).select(*FACT_COLUMNS)
+def _records(spark: SparkSession, folder: str, pattern: str, schema: str) -> list:
+    """All small records under ``folder``; none if it does not exist, an error if one is damaged."""
+    if not path_exists(spark, folder):
+        return []
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(f"{folder}/{pattern}").collect()
 
 
-def merge_batch(spark: SparkSession, staging: str, target: str, batch: str, current: str | None) -> str:
-    """Replace the rows of the order ids in ``batch``; write a new version, then commit it.
+def committed(spark: SparkSession, target: str) -> dict[tuple[int, str], str]:
+    """``(delivery number, batch)`` to the version in force, from the commit records."""
+    found = _records(spark, f"{target}/_commits", "*", COMMIT_SCHEMA)
+    return {(r["seq"], r["batch"]): r["version"] for r in sorted(found, key=lambda r: r["attempt"])}
 
-    ``current`` is the batch's version in force, if any.
-    """
-    new_rows = batch_fact(spark, staging, batch)
-    if current is not None:
-        old = spark.read.parquet(f"{target}/data/{current}").select(*FACT_COLUMNS)
-        merged = old.join(new_rows.select("order_id"), "order_id", "left_anti").select(*FACT_COLUMNS)
-        merged = merged.unionByName(new_rows)
-    else:
-        merged = new_rows
+
+def read_table(spark: SparkSession, target: str) -> DataFrame:
+    """The fact table: each order's row from the latest delivery that holds it."""
+    by_delivery: dict[int, list[str]] = {}
+    for (seq, _), version in committed(spark, target).items():
+        by_delivery.setdefault(seq, []).append(f"{target}/data/{version}")
+    table = None
+    for seq in sorted(by_delivery):
+        rows = spark.read.schema(FACT_SCHEMA).parquet(*by_delivery[seq]).select(*FACT_COLUMNS)
+        if table is None:
+            table = rows
+        else:
+            table = table.join(rows.select("order_id"), "order_id", "left_anti").select(*FACT_COLUMNS).unionByName(rows)
+    return spark.createDataFrame([], FACT_SCHEMA) if table is None else table
+
+
+def merge_batch(spark: SparkSession, staging: str, target: str, delivery: str, seq: int, batch: str) -> None:
+    """Write the fact rows of one batch as a new version, then commit it."""
     version = f"{batch}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(f"{target}/data/{version}")
-    spark.createDataFrame([(batch, version)], "batch string, version string").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{target}/_commits/{batch}")
-    return version
+    batch_fact(spark, staging, batch).write.parquet(f"{target}/data/{version}")
+    attempt = time.time_ns()
+    record = spark.createDataFrame([(delivery, seq, batch, attempt, version)], COMMIT_SCHEMA)
+    record.coalesce(1).write.json(f"{target}/_commits/{version}")
 
 
 def upsert_fact_orders(
@@ -148,28 +153,31 @@ def upsert_fact_orders(
     stop_after: int | None = None,
     rerun: tuple[str, ...] = (),
     parallel_merges: int = 8,
+    delivery: str = "first",
 ) -> DataFrame:
     """Merge every batch of ``folder``'s orders into the fact table under ``root``.
 
-    Committed batches are skipped unless listed in ``rerun``; ``stop_after`` stops after
-    that many merges (a deliberate stop, to resume later with the same ``root``).
-    Up to ``parallel_merges`` merges run at once.
+    ``delivery`` names the exports in ``folder``: a name seen before goes on where that
+    delivery stopped, a new one adds and replaces orders. Committed batches are skipped
+    unless listed in ``rerun``; ``stop_after`` stops after that many merges (a deliberate
+    stop, to resume later). Up to ``parallel_merges`` merges run at once.
     """
-    staging, target = f"{root}/staging", f"{root}/fact_orders"
-    marker = f"{staging}/_batches"
-    try:
-        order = [r["batch"] for r in spark.read.json(marker).orderBy("pos").collect()]
-    except Exception:
+    staging, target = f"{root}/staging/{delivery}", f"{root}/fact_orders"
+    plans = _records(spark, f"{root}/plans", "*", PLAN_SCHEMA)
+    plan = sorted((r for r in plans if r["delivery"] == delivery), key=lambda r: r["pos"])
+    if plan:
+        seq, order = plan[0]["seq"], [r["batch"] for r in plan]
+    else:
+        seq = 1 + max((r["seq"] for r in plans), default=0)
         order = split_inputs(read_raw_tables(spark, folder, FACT_INPUTS), staging)
-        spark.createDataFrame(list(enumerate(order)), "pos int, batch string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(marker)
-    versions = committed(spark, target)
-    pending = [b for b in order if b not in versions or b in rerun]
+        rows = [(delivery, seq, pos, batch) for pos, batch in enumerate(order)]
+        spark.createDataFrame(rows, PLAN_SCHEMA).coalesce(1).write.json(f"{root}/plans/{delivery}")
+    done = committed(spark, target)
+    pending = [b for b in order if (seq, b) not in done or b in rerun]
     if stop_after is not None:
         pending = pending[:stop_after]
     with ThreadPoolExecutor(max_workers=max(1, parallel_merges)) as pool:
-        runs = {b: pool.submit(merge_batch, spark, staging, target, b, versions.get(b)) for b in pending}
-        for batch, run in runs.items():
-            versions[batch] = run.result()
-    return read_table(spark, target, versions)
+        runs = [pool.submit(merge_batch, spark, staging, target, delivery, seq, b) for b in pending]
+        for run in runs:
+            run.result()
+    return read_table(spark, target)

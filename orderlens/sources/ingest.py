@@ -166,6 +166,10 @@ def column_name_mapping(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+#: A decimal number as text; casts alone would also read ``7d`` as one.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def infer_column_types(name: str, df: DataFrame) -> DataFrame:
     """``(table_name, column_name, inferred_type)`` from the values, in one pass.
 
@@ -181,7 +185,7 @@ def infer_column_types(name: str, df: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(present).alias(f"np{i}"),
             F.count_if(present & v.try_cast("bigint").isNull()).alias(f"nl{i}"),
-            F.count_if(present & v.try_cast("double").isNull()).alias(f"nd{i}"),
+            F.count_if(present & ~(v.rlike(NUMBER_PATTERN) & v.try_cast("double").isNotNull())).alias(f"nd{i}"),
         ]
     wide = df.agg(*aggs)
     typed = F.array(*[

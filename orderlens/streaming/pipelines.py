@@ -56,7 +56,7 @@ def _no_arrival(df: DataFrame) -> DataFrame:
     return df.drop(ARRIVAL)
 
 
-def run_order_state_streams(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int = 1) -> None:
+def run_order_state_streams(spark: SparkSession, folder: str, root: str, max_files_per_trigger: int = 1000) -> None:
     """Consume the seven raw streams into order rows, dimensions and per-order state."""
     s = {n: stream_table(spark, folder, n, max_files_per_trigger) for n in (
         "order_headers", "buyers", "sellers", "geolocation", "order_items",
@@ -122,7 +122,7 @@ def stream_first_review_scores(spark: SparkSession, folder: str, root: str) -> D
 
 def stream_logit_scores(
     spark: SparkSession, fact_folder: str, coefs: dict[str, float], features: list[str], root: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Score fact rows with fixed coefficients as their files arrive in ``fact_folder``.
 

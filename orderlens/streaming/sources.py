@@ -17,12 +17,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Stream the raw table ``name`` of ``folder``, with declared types and arrival order.
 
     A table stored as a folder of Parquet files is streamed file by file as files land;
     a table stored as one file is picked out of its folder by name. ``_arrival`` orders
-    rows as they arrive: file modification time, file path, then row position.
+    rows as the batch jobs do: file path, then row position.
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
@@ -38,7 +38,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
         for f in schema.fields
     ]
     arrival = F.struct(
-        F.col("_metadata.file_modification_time").alias("mtime"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.row_index").alias("row"),
     )

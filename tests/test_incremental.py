@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from compare import assert_same_rows, duck
+from pyspark.sql import functions as F
+
 from orderlens.operators.profile import DEDUPED_FACT_TABLE_SQL
 from orderlens.plans import upsert
 from orderlens.plans.marts import KPI_SALES_SQL
@@ -26,6 +29,39 @@ def test_upsert_resumes_after_a_stop_and_reruns_idempotently(spark, sf0001):
     assert_same_rows(again, expected)
 
 
+def test_a_later_delivery_adds_and_replaces_orders(spark, sf0001):
+    root = new_run_dir(spark, "upsert-deliveries")
+    before = upsert.upsert_fact_orders(spark, sf0001, root).select("order_id", "purchase_year_month", "nb_items")
+    known = {r["order_id"]: r for r in before.collect()}
+    moved = next(i for i, r in sorted(known.items()) if r["purchase_year_month"] and r["nb_items"])
+    # Made up for the test: one order moves to another month, and one order is new.
+    later = f"{root}/later"
+    for name in upsert.FACT_INPUTS:
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if "order_id" in rows.columns:
+            rows = rows.filter(F.col("order_id") == moved)
+            rows = rows.union(rows.withColumn("order_id", F.lit("new")))
+        if name == "order_headers":
+            rows = rows.withColumn("order_purchase_timestamp", F.lit("2020-05-01 10:00:00"))
+        rows.write.parquet(f"{later}/{name}.parquet")
+    stopped = upsert.upsert_fact_orders(spark, later, root, stop_after=0, delivery="later")
+    assert stopped.count() == len(known)
+    after = upsert.upsert_fact_orders(spark, later, root, delivery="later")
+    got = {r["order_id"]: r["purchase_year_month"] for r in after.collect()}
+    assert after.count() == len(got) == len(known) + 1
+    assert got["new"] == got[moved] == "2020-05"
+    assert all(got[i] == r["purchase_year_month"] for i, r in known.items() if i != moved)
+
+
+def test_a_damaged_commit_record_is_an_error(spark, sf0001):
+    root = new_run_dir(spark, "upsert-damaged")
+    upsert.upsert_fact_orders(spark, sf0001, root, stop_after=1)
+    # Made up for the test: a record cut off in the middle.
+    spark.createDataFrame([('{"delivery": "fir',)], "value string").write.text(f"{root}/fact_orders/_commits/damaged")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        upsert.read_table(spark, f"{root}/fact_orders").count()
+
+
 def test_streams_restart_without_losing_or_doubling(spark, sf0001):
     root = new_run_dir(spark, f"stream-test-{uuid.uuid4().hex[:6]}")
     first = pipelines.stream_kpi_sales(spark, sf0001, root)
