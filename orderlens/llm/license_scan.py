@@ -96,7 +96,7 @@ def find_templates(docs: DataFrame, templates: DataFrame, share: float = 0.7, dr
         scanned.select(*row, F.explode("runs").alias("r"))
         .join(model, F.col("r.gram") == F.col("gram"))
         .groupBy(*row, "template", "label", "exact", "votes_due", (F.col("r.at") - F.col("there")).alias("diagonal"))
-        .agg(F.count_distinct("there").alias("votes"))
+        .agg(F.count_distinct("there").alias("votes"), F.min("there").alias("from"))
     )
     # Neighbouring diagonals of one template form one span; exact templates use only their own.
     order = Window.partitionBy(*row, "template").orderBy("diagonal")
@@ -105,7 +105,7 @@ def find_templates(docs: DataFrame, templates: DataFrame, share: float = 0.7, dr
     spans = (
         votes.withColumn("begins", begins).withColumn("span", F.sum("begins").over(order))
         .groupBy(*row, "template", "span", "label", "exact", "votes_due")
-        .agg(F.max_by("diagonal", F.struct("votes", -F.col("diagonal"))).alias("first"), F.sum("votes").alias("votes"))
+        .agg(F.min_by("diagonal", "from").alias("first"), F.sum("votes").alias("votes"))
         .withColumn("score", F.least(F.col("votes") / F.col("votes_due"), F.lit(1.0)))
         .where(F.when(F.col("exact"), F.col("votes") == F.col("votes_due")).otherwise(F.col("score") >= share))
         .groupBy(*row).agg(F.sort_array(F.collect_set(F.struct(

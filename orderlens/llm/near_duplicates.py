@@ -11,7 +11,7 @@
    below the threshold stop here; all others are decided by their full shingle sets.
 
 Within a band group not every pair is compared. Each pass compares the members with one
-pivot (then 2, 4, ... pivots), skips pairs that earlier links already connect, and retires
+pivot (then 4, 16, ... pivots), skips pairs that earlier links already connect, and retires
 the pivots. That links groups of copies at the cost of one comparison per member.
 
 What is left after two passes are documents that share much, but too little, with many
@@ -245,7 +245,7 @@ def near_duplicates(
             rare = _rare_shingles(written(rest, f"{folder}/rest"), shingle, letters, percent)
             live = written(_unlike(written(_shared(rare), f"{folder}/rare"), labels), f"{folder}/rare-live")
             step = 0
-        pivots = live.where("core").groupBy("band", F.pmod(F.hash("doc_id"), F.lit(1 << step)).alias("part")).agg(
+        pivots = live.where("core").groupBy("band", F.pmod(F.hash("doc_id"), F.lit(4**step)).alias("part")).agg(
             F.min(F.struct("doc_id", "label")).alias("pivot")
         ).select("band", "pivot")
         pairs = written(
