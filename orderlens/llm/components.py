@@ -15,10 +15,11 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     its smallest one, then each node's smaller neighbours are. Links only ever move to
     smaller nodes, the number of links never grows, and the number of steps grows with the
     logarithm of the longest chain. Every step is a table under ``folder``, so lineage stays
-    short. Returns ``node``, ``component``; a table without links gives no rows.
+    short. Returns ``node``, ``component``, one row per node but for the components' smallest
+    nodes, which have none; a table without links gives no rows.
     """
     ends = lambda x, y: links.select(F.col(x).alias("a"), F.col(y).alias("b"))
-    edges = written(_larger_first(ends("a", "b")), f"{folder}/step=0")
+    edges = written(_larger_first(ends("a", "b")).distinct(), f"{folder}/step=0")
     last, step = None, 0
     while True:
         step += 1
@@ -32,21 +33,15 @@ def components(links: DataFrame, folder: str) -> DataFrame:
             _larger_first(
                 edges.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
                 .union(low)
-            ),
+            ).distinct(),
             f"{folder}/step={step}",
         )
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == last:
             break
         last = state
-    nodes = edges.groupBy("a").agg(F.min("b").alias("component"))
-    roots = edges.select(F.col("b").alias("a"), F.col("b").alias("component")).distinct()
-    return nodes.union(roots).select(F.col("a").alias("node"), "component")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
 def _larger_first(edges: DataFrame) -> DataFrame:
-    return (
-        edges.where("a <> b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-    )
+    return edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))

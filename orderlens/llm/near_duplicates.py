@@ -11,7 +11,7 @@
    below the threshold stop here; all others are decided by their full shingle sets.
 
 Within a band group not every pair is compared. Each pass compares the members with one
-pivot (then 4, 16, ... pivots), skips pairs that earlier links already connect, and retires
+pivot (then with more and more), skips pairs that earlier links already connect, and retires
 the pivots. That links groups of copies at the cost of one comparison per member.
 
 What is left after two passes are documents that share much, but too little, with many
@@ -236,16 +236,18 @@ def near_duplicates(
     )
     members = written(_shared(bands), f"{folder}/members")
     labels = links = None
-    turn = step = 0
+    turn, pivots_each = 0, 1
+    texts = docs
     while True:
         here = f"{folder}/turn={turn}"
         live = written(_unlike(members, labels), f"{here}/live")
         if turn == BAND_PASSES:
-            rest = docs.join(live.select("doc_id").distinct(), "doc_id", "left_semi")
-            rare = _rare_shingles(written(rest, f"{folder}/rest"), shingle, letters, percent)
+            # From here on, only these texts are read.
+            texts = written(docs.join(live.select("doc_id").distinct(), "doc_id", "left_semi"), f"{folder}/rest")
+            rare = _rare_shingles(texts, shingle, letters, percent)
             live = written(_unlike(written(_shared(rare), f"{folder}/rare"), labels), f"{folder}/rare-live")
-            step = 0
-        pivots = live.where("core").groupBy("band", F.pmod(F.hash("doc_id"), F.lit(4**step)).alias("part")).agg(
+            pivots_each = 1
+        pivots = live.where("core").groupBy("band", F.pmod(F.hash("doc_id"), F.lit(pivots_each)).alias("part")).agg(
             F.min(F.struct("doc_id", "label")).alias("pivot")
         ).select("band", "pivot")
         pairs = written(
@@ -257,14 +259,15 @@ def near_duplicates(
         if pairs.isEmpty() and (turn >= BAND_PASSES or live.isEmpty()):
             break
         likely = written(_estimated(pairs, known.select("doc_id", "registers"), percent / 100 - MARGIN), f"{here}/likely")
-        found = written(_confirmed(likely, docs, shingle, letters, percent).distinct(), f"{here}/links")
+        found = written(_confirmed(likely, texts, shingle, letters, percent).distinct(), f"{here}/links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
-            labels = written(components(links, f"{here}/components"), f"{here}/labels")
+            labels = components(links, f"{here}/components")
         members = live.join(
             pivots.select("band", F.col("pivot.doc_id").alias("doc_id")), ["band", "doc_id"], "left_anti"
         ).select("band", "doc_id", "core")
-        turn, step = turn + 1, step + 1
+        pivots_each *= 4 if turn < BAND_PASSES else 16
+        turn += 1
 
     groups = classes
     if labels is not None:
