@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
@@ -45,6 +45,8 @@ MARGIN = 0.1
 BAND_PASSES = 2
 #: Counters that tell rare shingles from common ones; shingles may share one.
 COUNTERS = 1 << 18
+#: Columns of a member of a group.
+MEMBER = ["band", "doc_id", "core", "size", "most"]
 
 _EMPTY = np.uint32(0xFFFFFFFF)
 #: For each bucket (column), the order in which it asks the others for a value.
@@ -182,9 +184,21 @@ def _rare_shingles(docs: DataFrame, size: int, letters: np.ndarray, percent: int
         return pa.record_batch({
             "band": pa.array(shingles[order][take].view(np.int64)),
             "doc_id": batch["doc_id"].take(pa.array(row[take])), "core": pa.array((rank < core[row])[take]),
+            "size": pa.array(sizes[row][take]), "most": pa.array((sizes[row] - rank)[take]),
         })
 
-    return map_batches(docs, work, "band long, doc_id long, core boolean")
+    return map_batches(docs, work, "band long, doc_id long, core boolean, size long, most long")
+
+
+def _within_reach(percent: int) -> Column:
+    """Whether a member's and the pivot's sets can reach the threshold, by their sizes alone.
+
+    ``most`` is how many shingles a member can share with another one of its group: all it has,
+    or in a group of a rare shingle, that one and those behind it. (Two sets that share an
+    earlier one also meet in that one's group.)
+    """
+    both = F.least("most", "pivot.most")
+    return both * 100 >= (F.col("size") + F.col("pivot.size") - both) * percent
 
 
 def _shared(members: DataFrame) -> DataFrame:
@@ -202,7 +216,7 @@ def _unlike(members: DataFrame, labels: DataFrame | None) -> DataFrame:
     if labels is None:
         return members.withColumn("label", F.col("doc_id"))
     live = members.join(labels, members.doc_id == labels.node, "left").select(
-        "band", "doc_id", "core", F.coalesce("component", "doc_id").alias("label")
+        *MEMBER, F.coalesce("component", "doc_id").alias("label")
     )
     return _several(live, "label")
 
@@ -232,7 +246,7 @@ def near_duplicates(
             F.sequence(F.lit(0), F.lit(BANDS - 1)),
             lambda b: F.xxhash64(b, F.substring("registers", b * (2 * ROWS) + 1, F.lit(2 * ROWS))),
         )).alias("band"),
-        "doc_id", F.lit(True).alias("core"),
+        "doc_id", F.lit(True).alias("core"), F.col("n_shingles").alias("size"), F.col("n_shingles").alias("most"),
     )
     members = written(_shared(bands), f"{folder}/members")
     labels = links = None
@@ -248,10 +262,10 @@ def near_duplicates(
             live = written(_unlike(written(_shared(rare), f"{folder}/rare"), labels), f"{folder}/rare-live")
             pivots_each = 1
         pivots = live.where("core").groupBy("band", F.pmod(F.hash("doc_id"), F.lit(pivots_each)).alias("part")).agg(
-            F.min(F.struct("doc_id", "label")).alias("pivot")
+            F.min(F.struct("doc_id", "size", "most", "label")).alias("pivot")
         ).select("band", "pivot")
         pairs = written(
-            live.join(pivots, "band").where("label <> pivot.label")
+            live.join(pivots, "band").where("label <> pivot.label").where(_within_reach(percent))
             .select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b"))
             .distinct(),
             f"{here}/pairs",
@@ -264,8 +278,8 @@ def near_duplicates(
             links = found if links is None else links.union(found)
             labels = components(links, f"{here}/components")
         members = live.join(
-            pivots.select("band", F.col("pivot.doc_id").alias("doc_id")), ["band", "doc_id"], "left_anti"
-        ).select("band", "doc_id", "core")
+            pivots.select("band", "pivot.doc_id", "pivot.size", "pivot.most"), ["band", "doc_id", "size", "most"], "left_anti"
+        ).select(*MEMBER)
         pivots_each *= 4 if turn < BAND_PASSES else 16
         turn += 1
 
