@@ -260,7 +260,7 @@ def near_duplicates(
             texts = written(docs.join(live.select("doc_id").distinct(), "doc_id", "left_semi"), f"{folder}/rest")
             rare = _rare_shingles(texts, shingle, letters, percent)
             live = written(_unlike(written(_shared(rare), f"{folder}/rare"), labels), f"{folder}/rare-live")
-            pivots_each = 1
+            pivots_each = 16
         pivots = live.where("core").groupBy("band", F.pmod(F.hash("doc_id"), F.lit(pivots_each)).alias("part")).agg(
             F.min(F.struct("doc_id", "size", "most", "label")).alias("pivot")
         ).select("band", "pivot")
@@ -280,7 +280,7 @@ def near_duplicates(
         members = live.join(
             pivots.select("band", "pivot.doc_id", "pivot.size", "pivot.most"), ["band", "doc_id", "size", "most"], "left_anti"
         ).select(*MEMBER)
-        pivots_each *= 4 if turn < BAND_PASSES else 16
+        pivots_each *= 4 if turn < BAND_PASSES else 64
         turn += 1
 
     groups = classes
