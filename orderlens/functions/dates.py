@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlens.functions.missing import NULL_TOKENS
+from orderlens.functions.missing import NULL_TOKENS, WHITE_SPACE
 
 # Accepted layouts: date, date with hours and minutes, date with seconds.
 DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?$"
@@ -26,7 +26,7 @@ def _as_column(c: Column | str) -> Column:
 
 def parse_timestamp(text: Column | str) -> Column:
     """Read a date text as ``TIMESTAMP_NTZ``; null when it is not a readable date."""
-    t = F.btrim(_as_column(text).cast("string"), F.lit(" \t\n\x0b\f\r"))
+    t = F.btrim(_as_column(text).cast("string"), F.lit(WHITE_SPACE))
     return F.when(t.rlike(DATE_TEXT_PATTERN), t.try_cast("timestamp_ntz"))
 
 

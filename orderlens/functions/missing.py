@@ -11,6 +11,9 @@ NULL_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
+#: Characters that count as white space around a value.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 
 def nan_to_null(c: Column | str) -> Column:
     """NaN is a value in Spark; treat it as missing, as the analyses do."""

@@ -128,11 +128,6 @@ def write_quarantine(bad: DataFrame, path: str) -> DataFrame:
     return bad.sparkSession.read.parquet(path)
 
 
-def raw_null_profile(t: dict[str, DataFrame]) -> DataFrame:
-    """Null count and share of every column of every loaded raw table."""
-    return reduce(DataFrame.unionByName, [table_null_profile(n, df) for n, df in t.items()])
-
-
 # --- Reference SQL (DuckDB) over the raw tables. ---
 
 

@@ -1,10 +1,14 @@
 """Loading raw exports into the raw layer, and reports on what the layer holds.
 
-A manifest maps source files (CSV with a header, or Parquet) to raw table names. Each
-file is read by the executors, its header normalized, null tokens turned into nulls,
+A manifest maps exports (CSV with a header, or Parquet) to raw table names. An export is one
+file or a folder of files, which are read in parallel: a quoted line break can lie anywhere
+in a CSV file, so one task reads each. Headers are normalized, null tokens turned into nulls,
 declared columns cast to their types (dates stay text), and the result replaces the raw
 table. Only counts come back to the driver.
 
+Reviews are stored in the order of their export, since an order's first score counts. However
+the export was split, ``read_loaded`` gives that order back.
+
 The raw layer is a catalog namespace whose tables are Parquet folders under a root the
 caller chooses, normally in the cluster's shared storage.
 """
@@ -17,36 +21,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlens.functions.missing import NULL_TOKENS
+from orderlens.functions.missing import NULL_TOKENS, WHITE_SPACE
 from orderlens.functions.names import normalize_names
 from orderlens.operators.profile import table_null_profile
-from orderlens.sources.raw import RAW_SCHEMAS, RAW_TABLES, table_path
+from orderlens.session import path_exists
+from orderlens.sources.raw import RAW_SCHEMAS, RAW_TABLES, SOURCE_FILE, SOURCE_ROW, table_path, with_stored_order
+
+#: Raw tables whose row order has a meaning.
+ORDERED_TABLES = ("order_reviews",)
 
 
 class MissingInputFolder(FileNotFoundError):
     """The folder that should hold the raw exports does not exist."""
 
 
-def default_manifest(folder: str) -> dict[str, str]:
-    """The nine raw tables, each at ``<folder>/<table>.parquet``."""
-    return {table_path(folder, t): t for t in RAW_TABLES}
+class MissingRawTable(LookupError):
+    """A raw table was never loaded."""
+
 
+def default_manifest(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The nine raw tables, each at ``<folder>/<table>.parquet`` or else ``<folder>/<table>.csv``."""
+    paths = {}
+    for table in RAW_TABLES:
+        csv = f"{folder}/{table}.csv"
+        stored = table_path(folder, table)
+        paths[csv if path_exists(spark, csv) and not path_exists(spark, stored) else stored] = table
+    return paths
 
-def read_source(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+
+def read_source(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
     """Read one export. CSV is read as text with its header; Parquet keeps its types.
 
-    ``multiline`` CSV allows quoted line breaks in free text but cannot be split across
-    tasks; turn it off for large files without free text.
+    ``with_order`` adds the columns ``_source_file`` and ``_source_row``, which sort as the rows
+    stand in the export: files by path, then rows.
     """
-    if path.lower().endswith(".csv"):
-        return (
-            spark.read.option("header", True)
-            .option("multiLine", multiline)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .csv(path)
-        )
-    return spark.read.parquet(path)
+    if not path.lower().rstrip("/").endswith(".csv"):
+        df = spark.read.parquet(path)
+        return with_stored_order(df) if with_order else df
+    df = spark.read.options(header=True, multiLine=True, escape='"', inferSchema=False).csv(path)
+    if with_order:  # each file is read from its first row to its last by one task
+        df = df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE), F.monotonically_increasing_id().alias(SOURCE_ROW))
+    return df
 
 
 def normalize_columns(df: DataFrame, table: str = "") -> DataFrame:
@@ -77,7 +92,7 @@ def _declared_types(df: DataFrame, table: str) -> DataFrame:
         if want is None or f.dataType == want:
             cols.append(c)
         elif isinstance(want, (T.LongType, T.DoubleType)) and isinstance(f.dataType, T.StringType):
-            v = F.trim(c).try_cast(want)
+            v = F.btrim(c, F.lit(WHITE_SPACE)).try_cast(want)
             if isinstance(want, T.DoubleType):
                 v = F.when(~F.isnan(v), v)
             cols.append(v.alias(f.name))
@@ -111,13 +126,6 @@ def replace_table(df: DataFrame, namespace: str, table: str, location: str) -> N
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def ingest_raw_tables(
     spark: SparkSession,
     input_folder: str,
@@ -130,16 +138,18 @@ def ingest_raw_tables(
     A missing input folder is an error. A missing file is reported as ``missing`` and
     leaves any older table of that name in place. Loading nothing is not an error.
     """
-    if not _exists(spark, input_folder):
+    if not path_exists(spark, input_folder):
         raise MissingInputFolder(f"input folder {input_folder!r} does not exist")
-    manifest = manifest if manifest is not None else default_manifest(input_folder)
+    manifest = manifest if manifest is not None else default_manifest(spark, input_folder)
     ensure_namespace(spark, namespace, f"{layer_root}/{namespace}")
     report = []
     for path, table in manifest.items():
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             report.append((table, "missing", None, None))
             continue
-        df = prepare_raw(read_source(spark, path), table)
+        df = prepare_raw(read_source(spark, path, with_order=table in ORDERED_TABLES), table)
+        if table in ORDERED_TABLES:
+            df = df.orderBy(SOURCE_FILE, SOURCE_ROW).drop(SOURCE_FILE, SOURCE_ROW)
         location = f"{layer_root}/{namespace}/{table}"
         replace_table(df, namespace, table, location)
         written = spark.read.parquet(location)
@@ -150,6 +160,15 @@ def ingest_raw_tables(
     )
 
 
+def read_loaded(spark: SparkSession, names: tuple[str, ...], namespace: str = "raw") -> dict[str, DataFrame]:
+    """Tables of the raw layer; those whose row order has a meaning carry it as columns."""
+    absent = [name for name in names if not spark.catalog.tableExists(f"{namespace}.{name}")]
+    if absent:
+        raise MissingRawTable(f"the raw layer {namespace!r} has no table {', '.join(absent)}; load its export first")
+    tables = {name: spark.table(f"`{namespace}`.`{name}`") for name in names}
+    return {name: with_stored_order(df) if name in ORDERED_TABLES else df for name, df in tables.items()}
+
+
 def column_name_mapping(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, position, source_name, normalized_name)`` of every column.
 
@@ -180,7 +199,7 @@ def infer_column_types(name: str, df: DataFrame) -> DataFrame:
     aggs = []
     for i, c in enumerate(df.columns):
         text = F.col(f"`{c}`").cast("string")
-        v = F.when(~text.isin(*NULL_TOKENS), F.trim(text))
+        v = F.when(~text.isin(*NULL_TOKENS), F.btrim(text, F.lit(WHITE_SPACE)))
         present = v.isNotNull()
         aggs += [
             F.count_if(present).alias(f"np{i}"),
@@ -231,5 +250,5 @@ def read_loaded_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]
     return {
         t: prepare_raw(spark.read.parquet(table_path(folder, t)), t)
         for t in RAW_TABLES
-        if _exists(spark, table_path(folder, t))
+        if path_exists(spark, table_path(folder, t))
     }

@@ -88,8 +88,13 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def declared_schema(name: str) -> T.StructType:
-    return T.StructType([T.StructField(c, t, True) for c, t in RAW_SCHEMAS[name]])
+def with_stored_order(df: DataFrame) -> DataFrame:
+    """Add each row's file and position, which sort as the rows of a Parquet table are stored."""
+    return df.select(
+        "*",
+        F.col("_metadata.file_path").alias(SOURCE_FILE),
+        F.col("_metadata.row_index").alias(SOURCE_ROW),
+    )
 
 
 def read_raw_table(
@@ -103,11 +108,7 @@ def read_raw_table(
     """
     df = spark.read.parquet(table_path(folder, name))
     if with_source_order:
-        df = df.select(
-            "*",
-            F.col("_metadata.file_path").alias(SOURCE_FILE),
-            F.col("_metadata.row_index").alias(SOURCE_ROW),
-        )
+        df = with_stored_order(df)
     declared = dict(RAW_SCHEMAS.get(name, []))
     cols = []
     for f in df.schema.fields:
