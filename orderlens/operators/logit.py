@@ -1,20 +1,22 @@
 """Unpenalised logistic regression by Newton-Raphson, one Spark aggregate per step.
 
 Each Newton step needs the gradient ``X'(y - p)``, the information matrix ``X'WX`` and
-the log-likelihood. These are sums over rows, so one ``groupBy(...).agg`` computes them
-for every model at once (partial aggregation keeps the shuffle at one small row per model
-per task); only the ``k x k`` matrices reach the driver, where NumPy solves the step.
-Several models (for example one per buyer state, or one per feature) are fitted in the
-same passes by grouping on a model key. The design rows are persisted for the few passes
-a fit takes and released afterwards.
+the log-likelihood. These are sums over rows, so tasks add up their own rows and only small
+matrices reach the driver, where NumPy solves the step. Many models share each pass over the
+design rows: ``fit_logit_models`` fits one per group (for example per buyer state), and
+``fit_logit_windows`` fits models that overlap, each on the rows up to some period and on some
+of the features, without copying a row for each model.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +24,16 @@ from pyspark.sql import functions as F
 INTERCEPT = "Intercept"
 Z_95 = 1.959964
 
-# Largest number of models whose coefficients are broadcast to the design rows; beyond it
-# the coefficient table is joined with a shuffle. Each model is one row of k doubles.
-MAX_BROADCAST_MODELS = 100_000
+# Likelihood that a step can still gain, and how far it may yet move a row's log-odds, when the
+# estimate is taken to be infinite.
+NO_GAIN, STILL_MOVES = 1e-6, 0.3
 
 
-class CollinearFeatures(ValueError):
+class NoFiniteFit(ValueError):
+    """The rows allow no finite, unique estimate."""
+
+
+class CollinearFeatures(NoFiniteFit):
     """The information matrix is singular: some features are linear combinations."""
 
 
@@ -41,9 +47,8 @@ class LogitFit:
     n_pos: int
     log_likelihood: float
     converged: bool
-    collinear: bool = False
     iterations: int = 0
-    notes: list[str] = field(default_factory=list)
+    why_not: str | None = None  # why there is no finite, unique estimate
 
     @property
     def df_model(self) -> int:
@@ -64,12 +69,7 @@ class LogitFit:
 
     @property
     def exists(self) -> bool:
-        return (
-            self.converged
-            and not self.collinear
-            and self.n_rows >= len(self.terms) + 1
-            and 0 < self.n_pos < self.n_rows
-        )
+        return self.why_not is None
 
 
 def chi2_sf(x: float, df: int) -> float:
@@ -105,142 +105,192 @@ def _dot(x: F.Column, beta: F.Column, k: int) -> F.Column:
     return out
 
 
+class Sums(NamedTuple):
+    """One model's sums over its rows at given coefficients."""
+
+    n: int
+    positives: int
+    log_likelihood: float
+    gradient: np.ndarray
+    information: np.ndarray
+
+
+def _newton(
+    measure: Callable[[dict[tuple, np.ndarray] | None], dict[tuple, Sums]],
+    active: Callable[[tuple], list[int]],
+    term_names: list[str],
+    max_iter: int,
+    tol: float,
+) -> dict[tuple, LogitFit]:
+    """Take Newton steps for all models at once until each has converged or has no finite estimate.
+
+    ``measure`` returns the sums of the models it is given coefficients for; given none, those of
+    every model at coefficients of 0. ``active`` lists the terms that a model has.
+    """
+    done: dict[tuple, LogitFit] = {}
+    betas: dict[tuple, np.ndarray] | None = None
+    size: dict[tuple, np.ndarray] = {}
+    for it in range(1, max_iter + 1):
+        sums = measure(betas)
+        if betas is None:
+            betas = {key: np.zeros(len(term_names)) for key in sums}
+        for key, s in sums.items():
+            act = active(key)
+            g, h = s.gradient[act], s.information[np.ix_(act, act)]
+
+            def finish(std_err=None, why_not=None):
+                done[key] = LogitFit(
+                    key, [term_names[i] for i in act], betas[key][act], std_err, s.n, s.positives,
+                    s.log_likelihood, why_not is None, it, why_not,
+                )
+
+            if s.n < len(act) + 1:
+                finish(why_not="too few rows")
+                continue
+            if s.positives in (0, s.n):
+                finish(why_not="all rows have one outcome")
+                continue
+            d = np.sqrt(np.clip(np.diag(h), 0, None))
+            singular = bool(np.any(d == 0)) or np.linalg.cond(h / np.outer(d, d)) > 1e12
+            if it == 1:
+                size[key] = 2 * d / math.sqrt(s.n)  # root mean square of each feature
+                if singular:
+                    finish(why_not="collinear features")
+                    continue
+            elif singular:  # the rows that still count have become too few
+                finish(why_not="a combination of features separates the outcomes")
+                continue
+            step = np.linalg.solve(h, g)
+            if g @ step < NO_GAIN and np.max(np.abs(step) * size[key]) > STILL_MOVES:
+                finish(why_not="a combination of features separates the outcomes")
+                continue
+            betas[key] = betas[key].copy()
+            betas[key][act] += step
+            if np.max(np.abs(step)) < tol:
+                finish(np.sqrt(np.clip(np.diag(np.linalg.inv(h)), 0, None)))
+            elif it == max_iter:
+                finish(why_not=f"no convergence in {max_iter} steps")
+        betas = {key: beta for key, beta in betas.items() if key not in done}
+        if not betas:
+            break
+    return done
+
+
+def _stored(design: DataFrame) -> tuple[DataFrame, Callable[[], object]]:
+    """Design rows that every step can read again, and what releases them.
+
+    A checkpoint cuts the lineage: each step plans over a small scan, and a lost executor costs
+    a re-read of the files rather than a rebuild of the input.
+    """
+    if design.sparkSession.sparkContext.getCheckpointDir():
+        return design.checkpoint(eager=True), lambda: None
+    kept = design.persist(StorageLevel.MEMORY_AND_DISK)
+    return kept, kept.unpersist
+
+
 def fit_logit_models(
     design: DataFrame,
-    k: int,
     group_cols: list[str],
-    terms: dict[tuple, list[int]] | list[int],
     term_names: list[str],
-    x_col: str = "x",
-    y_col: str = "y",
-    max_iter: int = 35,
+    max_iter: int = 50,
     tol: float = 1e-8,
-    stall_after: int | None = None,
 ) -> dict[tuple, LogitFit]:
     """Fit one logistic model per group of ``design``.
 
-    ``design`` has the group columns, ``x`` (array of ``k`` doubles, ``x[0] = 1``) and
-    ``y`` (0 or 1); rows are complete. ``terms`` lists the active positions of ``x`` per
-    group (or one list for all); the other positions are ignored. Returns fits by group key.
+    ``design`` has the group columns, ``x`` (one double per term, ``x[0] = 1``) and ``y`` (0 or
+    1); rows are complete. Returns fits by group key.
     """
-    spark = design.sparkSession
-    design = design.select(*group_cols, x_col, y_col)
-    if spark.sparkContext.getCheckpointDir():
-        # A reliable checkpoint cuts the lineage: each Newton step then plans over a small
-        # scan instead of re-analysing the whole upstream plan, and a lost executor
-        # costs a re-read of the files rather than a rebuild of the input.
-        design = design.checkpoint(eager=True)
-        cached = False
-    else:
-        design = design.persist(StorageLevel.MEMORY_AND_DISK)
-        cached = True
+    spark, k = design.sparkSession, len(term_names)
+    design, release = _stored(design.select(*group_cols, "x", "y"))
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    x, y = F.col("x"), F.col("y")
+
+    def measure(betas: dict[tuple, np.ndarray] | None) -> dict[tuple, Sums]:
+        if betas is None:
+            rows = design.withColumn("_beta", _array_lit([0.0] * k))
+        elif not group_cols:
+            rows = design.withColumn("_beta", _array_lit(betas[()]))
+        else:
+            # As an Arrow table its size is known, so Spark can choose how to join it.
+            columns = {c: pa.array([key[i] for key in betas]) for i, c in enumerate(group_cols)}
+            columns["_beta"] = pa.array([list(map(float, b)) for b in betas.values()], pa.list_(pa.float64()))
+            rows = design.join(spark.createDataFrame(pa.table(columns)), group_cols)
+        rows = rows.withColumn("_eta", _dot(x, F.col("_beta"), k)).withColumn("_p", 1 / (1 + F.exp(-F.col("_eta"))))
+        eta, p = F.col("_eta"), F.col("_p")
+        ll = y * eta - (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta))))
+        aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(ll).alias("ll")]
+        aggs += [F.sum((y - p) * x[i]).alias(f"g{i}") for i in range(k)]
+        aggs += [F.sum(p * (1 - p) * x[i] * x[j]).alias(f"h{i}_{j}") for i, j in pairs]
+        out = {}
+        for r in rows.groupBy(*group_cols).agg(*aggs).collect():
+            h = np.zeros((k, k))
+            for i, j in pairs:
+                h[i, j] = h[j, i] = r[f"h{i}_{j}"] or 0.0
+            g = np.array([r[f"g{i}"] or 0.0 for i in range(k)])
+            out[tuple(r[c] for c in group_cols)] = Sums(int(r["n"]), int(round(r["sy"] or 0)), r["ll"] or 0.0, g, h)
+        return out
+
     try:
-        pairs = [(i, j) for i in range(k) for j in range(i, k)]
-        keys: list[tuple] | None = None
-        betas: dict[tuple, np.ndarray] = {}
-        done: dict[tuple, LogitFit] = {}
-        last: dict[tuple, dict] = {}
-        for it in range(max_iter + 1):
-            if keys is None:
-                beta_col = F.array(*[F.lit(0.0) for _ in range(k)])
-                rows = design.select("*", beta_col.alias("_beta"))
-            else:
-                live = [kk for kk in keys if kk not in done]
-                if not live:
-                    break
-                if not group_cols:
-                    rows = design.select("*", _array_lit(betas[()]).alias("_beta"))
-                else:
-                    # One row of coefficients per live model, joined to the design rows by
-                    # the group key (broadcast while the model count is bounded).
-                    schema = ", ".join(
-                        [f"`{c}` {design.schema[c].dataType.simpleString()}" for c in group_cols]
-                        + [f"_b{i} double" for i in range(k)]
-                    )
-                    bdf = spark.createDataFrame(
-                        [(*kk, *[float(v) for v in betas[kk]]) for kk in live], schema
-                    )
-                    right = F.broadcast(bdf) if len(live) <= MAX_BROADCAST_MODELS else bdf
-                    rows = design.join(right, group_cols).withColumn(
-                        "_beta", F.array(*[F.col(f"_b{i}") for i in range(k)])
-                    )
-            eta = _dot(F.col(x_col), F.col("_beta"), k)
-            rows = rows.withColumn("_eta", eta).withColumn("_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta"))))
-            y = F.col(y_col)
-            w = F.col("_p") * (F.lit(1.0) - F.col("_p"))
-            ll = y * F.col("_eta") - (F.greatest(F.col("_eta"), F.lit(0.0)) + F.log1p(F.exp(-F.abs(F.col("_eta")))))
-            aggs = [
-                F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(ll).alias("ll"),
-                F.max(F.abs(y - F.col("_p"))).alias("max_resid"),
-            ]
-            aggs += [F.sum((y - F.col("_p")) * F.col(x_col)[i]).alias(f"g{i}") for i in range(k)]
-            aggs += [F.sum(w * F.col(x_col)[i] * F.col(x_col)[j]).alias(f"h{i}_{j}") for i, j in pairs]
-            stats = rows.groupBy(*group_cols).agg(*aggs).collect()
-            if keys is None:
-                keys = [tuple(r[c] for c in group_cols) for r in stats]
-                for kk in keys:
-                    betas[kk] = np.zeros(k)
-            for r in stats:
-                kk = tuple(r[c] for c in group_cols)
-                if kk in done:
-                    continue
-                act = terms[kk] if isinstance(terms, dict) else terms
-                g = np.array([r[f"g{i}"] for i in range(k)], dtype=float)[act]
-                h = np.zeros((k, k))
-                for i, j in pairs:
-                    h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-                h = h[np.ix_(act, act)]
-                info = {"n": int(r["n"]), "sy": int(round(r["sy"] or 0)), "ll": float(r["ll"] or 0.0), "h": h}
-                prev = last.get(kk)
-                last[kk] = info
-                names = [term_names[i] for i in act]
-                if info["n"] < len(act) + 1 or info["sy"] in (0, info["n"]) or (
-                    it > 0 and (r["max_resid"] or 0.0) < 1e-8
-                ):
-                    # Too few rows, one class only, or every row predicted perfectly
-                    # (complete separation): no finite maximum exists.
-                    done[kk] = LogitFit(kk, names, betas[kk][act], None, info["n"], info["sy"], info["ll"],
-                                        converged=False, iterations=it)
-                    continue
-                if stall_after is not None and it >= stall_after and prev is not None and (
-                    abs(info["ll"] - prev["ll"]) < 1e-9
-                ):
-                    done[kk] = LogitFit(kk, names, betas[kk][act], None, info["n"], info["sy"], info["ll"],
-                                        converged=False, iterations=it)
-                    continue
-                d = np.sqrt(np.clip(np.diag(h), 0, None))
-                singular = np.any(d == 0)
-                if not singular:
-                    scaled = h / np.outer(d, d)
-                    singular = np.linalg.cond(scaled) > 1e12
-                if singular:
-                    done[kk] = LogitFit(kk, names, betas[kk][act], None, info["n"], info["sy"], info["ll"],
-                                        converged=False, collinear=True, iterations=it)
-                    continue
-                step = np.linalg.solve(h, g)
-                new = betas[kk].copy()
-                new[act] = new[act] + step
-                betas[kk] = new
-                if np.max(np.abs(step)) < tol:
-                    cov = np.linalg.inv(h)
-                    se = np.sqrt(np.clip(np.diag(cov), 0, None))
-                    done[kk] = LogitFit(kk, names, new[act], se, info["n"], info["sy"], info["ll"],
-                                        converged=True, iterations=it + 1)
-                elif it == max_iter:
-                    cov = np.linalg.inv(h)
-                    se = np.sqrt(np.clip(np.diag(cov), 0, None))
-                    done[kk] = LogitFit(kk, names, new[act], se, info["n"], info["sy"], info["ll"],
-                                        converged=False, iterations=it + 1)
-        for kk in keys or []:
-            if kk not in done:
-                act = terms[kk] if isinstance(terms, dict) else terms
-                info = last[kk]
-                done[kk] = LogitFit(kk, [term_names[i] for i in act], betas[kk][act], None, info["n"],
-                                    info["sy"], info["ll"], converged=False, iterations=max_iter)
-        return done
+        return _newton(measure, lambda key: list(range(k)), term_names, max_iter, tol)
+    finally:
+        release()
+
+
+class Window(NamedTuple):
+    """The rows and terms of one of several overlapping models."""
+
+    terms: list[int]  # positions in ``x``; rows without a value for one of them are left out
+    before: int = 1  # rows of earlier periods than this one count
+
+
+def fit_logit_windows(
+    design: DataFrame, models: dict[tuple, Window], term_names: list[str], max_iter: int = 50, tol: float = 1e-8
+) -> dict[tuple, LogitFit]:
+    """Fit several models to rows that they share.
+
+    ``design`` has ``period`` (int), ``x`` (one double per term, null where unknown, ``x[0] = 1``)
+    and ``y`` (0 or 1). In each pass a task sorts a batch of rows by period once, and every model
+    reads its part of the batch in place.
+    """
+    k = len(term_names)
+    design, release = _stored(design.select("period", "x", "y"))
+
+    def measure(betas: dict[tuple, np.ndarray] | None) -> dict[tuple, Sums]:
+        live = {key: np.zeros(k) for key in models} if betas is None else betas
+        todo = [(np.array(models[key].terms), models[key].before, beta[models[key].terms]) for key, beta in live.items()]
+        width = 3 + k + k * k
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(todo), width))
+            for batch in batches:
+                period, y = batch["period"].to_numpy(), batch["y"].to_numpy()
+                x = batch["x"].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, k)
+                order = np.argsort(period, kind="stable")
+                period, x, y = period[order], x[order], y[order]
+                for out, (terms, before, beta) in zip(total, todo):
+                    some, want = x[: np.searchsorted(period, before)][:, terms], y[: np.searchsorted(period, before)]
+                    known = ~np.isnan(some).any(axis=1)
+                    some, want = some[known], want[known]
+                    eta = some @ beta
+                    p = 1 / (1 + np.exp(-np.clip(eta, -700, 700)))
+                    out[:3] += len(want), want.sum(), (want * eta - np.logaddexp(0, eta)).sum()
+                    out[3 + terms] += some.T @ (want - p)
+                    out[(3 + k + terms[:, None] * k + terms)] += some.T @ (some * (p * (1 - p))[:, None])
+            place = np.arange(total.size, dtype=np.int64)
+            yield pa.record_batch({"place": pa.array(place), "value": pa.array(total.ravel())})
+
+        sums = np.zeros(len(todo) * width)
+        for r in design.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).collect():
+            sums[r["place"]] = r["value"]
+        return {
+            key: Sums(int(round(row[0])), int(round(row[1])), float(row[2]), row[3 : 3 + k], row[3 + k :].reshape(k, k))
+            for key, row in zip(live, sums.reshape(len(todo), width))
+        }
+
+    try:
+        return _newton(measure, lambda key: models[key].terms, term_names, max_iter, tol) if models else {}
     finally:
-        if cached:
-            design.unpersist()
+        release()
 
 
 def design_frame(df: DataFrame, features: list[str], target: F.Column, group_cols: list[str] | None = None) -> DataFrame:

@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.missing import nan_to_null
 from orderlens.operators.logit import (
     INTERCEPT,
     CollinearFeatures,
     LogitFit,
+    NoFiniteFit,
+    Window,
     coefficient_rows,
     design_frame,
     fit_logit_models,
+    fit_logit_windows,
     probability,
     satisfied,
     summary_row,
@@ -35,52 +39,36 @@ COEF_SCHEMA = (
 )
 
 
-def _require(fit: LogitFit, what: str) -> LogitFit:
-    if fit.collinear:
-        raise CollinearFeatures(
-            f"{what}: the features {fit.terms[1:]} are collinear on the fitted rows; "
-            "the coefficients are not identified"
-        )
+def _require(fit: LogitFit | None, what: str) -> LogitFit:
+    if fit is None:
+        raise NoFiniteFit(f"{what}: no row has all features")
+    if not fit.exists:
+        kind = CollinearFeatures if fit.why_not == "collinear features" else NoFiniteFit
+        raise kind(f"{what}: the {fit.n_rows} rows allow no finite, unique estimate: {fit.why_not}")
     return fit
 
 
 def fit_multivariate(fact: DataFrame) -> LogitFit:
     """The five-feature fit over rows complete in all five."""
-    design = design_frame(fact, FEATURES, satisfied())
-    fits = fit_logit_models(design, len(TERMS), [], list(range(len(TERMS))), TERMS)
-    return _require(fits[()], "multivariate satisfaction fit")
+    fits = fit_logit_models(design_frame(fact, FEATURES, satisfied()), [], TERMS)
+    return _require(fits.get(()), "multivariate satisfaction fit")
 
 
-def fit_all(fact: DataFrame, include_multivariate: bool = True, include_univariate: bool = True) -> dict[str, LogitFit]:
-    """Multivariate and one-feature fits in the same Newton passes.
+def shared_design(fact: DataFrame, period: F.Column) -> DataFrame:
+    """Design rows for models that overlap: ``period``, ``x`` with nulls kept, and ``y``."""
+    x = F.array(F.lit(1.0), *[nan_to_null(F.col(f).cast("double")) for f in FEATURES])
+    return fact.select(period.cast("int").alias("period"), x.alias("x"), satisfied().cast("double").alias("y"))
 
-    Each row is emitted once per model whose features it has (padded to six positions),
-    so all fits share every scan.
-    """
-    feats = [F.col(f).cast("double") for f in FEATURES]
-    zero = F.lit(0.0)
-    specs = []
-    terms: dict[tuple, list[int]] = {}
+
+def fit_all(fact: DataFrame, include_multivariate: bool = True) -> dict[str, LogitFit]:
+    """Multivariate and one-feature fits in the same Newton passes, over one copy of the rows."""
+    windows = {(f,): Window([0, i]) for i, f in enumerate(FEATURES, 1)}
     if include_multivariate:
-        ok = F.lit(True)
-        for f in FEATURES:
-            ok = ok & F.col(f).isNotNull()
-        specs.append(F.when(ok, F.struct(F.lit(MULTIVARIATE).alias("model"), F.array(F.lit(1.0), *feats).alias("x"))))
-        terms[(MULTIVARIATE,)] = list(range(len(TERMS)))
-    if include_univariate:
-        for i, f in enumerate(FEATURES):
-            x = F.array(F.lit(1.0), *[feats[j] if j == i else zero for j in range(len(FEATURES))])
-            specs.append(F.when(F.col(f).isNotNull(), F.struct(F.lit(f).alias("model"), x.alias("x"))))
-            terms[(f,)] = [0, i + 1]
-    design = fact.select(
-        F.explode(F.filter(F.array(*specs), lambda s: s.isNotNull())).alias("m"),
-        satisfied().cast("double").alias("y"),
-    ).select("m.model", "m.x", "y")
-    fits = fit_logit_models(design, len(TERMS), ["model"], terms, TERMS)
-    out = {k[0]: v for k, v in fits.items()}
-    if MULTIVARIATE in out:
-        _require(out[MULTIVARIATE], "multivariate satisfaction fit")
-    return out
+        windows[(MULTIVARIATE,)] = Window(list(range(len(TERMS))))
+    fits = {key[0]: fit for key, fit in fit_logit_windows(shared_design(fact, F.lit(0)), windows, TERMS).items()}
+    if include_multivariate:
+        _require(fits[MULTIVARIATE], "multivariate satisfaction fit")
+    return fits
 
 
 def logit_multivariate(fact: DataFrame) -> DataFrame:
@@ -92,8 +80,8 @@ def logit_univariate(fact: DataFrame) -> DataFrame:
     fits = fit_all(fact, include_multivariate=False)
     rows = []
     for f in FEATURES:
-        fit = fits.get(f)
-        if fit is None:
+        fit = fits[f]
+        if not fit.n_rows:
             continue
         for term, b, s in zip(fit.terms, fit.coef, fit.std_err if fit.std_err is not None else [None] * len(fit.terms)):
             rows.append((f, term, float(b), None if s is None else float(s), fit.n_rows, fit.converged))
@@ -104,7 +92,7 @@ def logit_univariate(fact: DataFrame) -> DataFrame:
 
 def logit_summary(fact: DataFrame) -> DataFrame:
     fits = fit_all(fact)
-    rows = [summary_row(name, fits[name]) for name in [MULTIVARIATE, *FEATURES] if name in fits]
+    rows = [summary_row(name, fits[name]) for name in [MULTIVARIATE, *FEATURES] if fits[name].n_rows]
     return fact.sparkSession.createDataFrame(
         rows,
         "model string, n_rows bigint, df_model int, df_resid bigint, log_likelihood double, "
@@ -154,10 +142,10 @@ def logit_fit_by_state(fact: DataFrame, state_col: str = "customer_state") -> Da
     contributes no rows; the other states are unaffected.
     """
     design = design_frame(fact.filter(F.col(state_col).isNotNull()), FEATURES, satisfied(), [state_col])
-    fits = fit_logit_models(design, len(TERMS), [state_col], list(range(len(TERMS))), TERMS, stall_after=12)
+    fits = fit_logit_models(design, [state_col], TERMS)
     rows = []
     for (state,), fit in sorted(fits.items()):
-        if not fit.exists or fit.std_err is None:
+        if not fit.exists:
             continue
         for r in coefficient_rows(fit):
             term, coef, se, z, p, lo, hi = r

@@ -39,7 +39,7 @@ def run_study(fact: DataFrame, out_dir: str) -> DataFrame:
         coefs = models.coefficients(multi)
         coef_df = spark.createDataFrame(coefficient_rows(multi), models.COEF_SCHEMA)
         summary = spark.createDataFrame(
-            [summary_row(n, fits[n]) for n in [models.MULTIVARIATE, *models.FEATURES] if n in fits],
+            [summary_row(n, fits[n]) for n in [models.MULTIVARIATE, *models.FEATURES] if fits[n].n_rows],
             "model string, n_rows bigint, df_model int, df_resid bigint, log_likelihood double, "
             "null_log_likelihood double, pseudo_r2 double, llr double, llr_p_value double, "
             "converged boolean",

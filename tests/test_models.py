@@ -94,7 +94,7 @@ def test_separated_and_tiny_groups_give_no_fit(spark):
         v = float(rng.normal())
         rows.append(("c", [1.0, v], float(rng.random() < 1 / (1 + math.exp(-0.5 - v)))))
     design = spark.createDataFrame(rows, "g string, x array<double>, y double")
-    fits = fit_logit_models(design, 2, ["g"], [0, 1], [INTERCEPT, "v"], stall_after=12)
+    fits = fit_logit_models(design, ["g"], [INTERCEPT, "v"])
     assert not fits[("a",)].exists
     assert not fits[("b",)].exists
     assert fits[("c",)].exists
