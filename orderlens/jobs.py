@@ -8,11 +8,14 @@ what they wrote, read back.
 
 The fact table, its clean version and the multivariate model are built once per session
 and input folder and kept persisted (memory, then disk), the way the analyses would read
-the published table; a lost executor's blocks are rebuilt from the raw scan.
+the published table; a lost executor's blocks are rebuilt from the raw scan. They are built
+anew when a table of the folder has changed, and ``release`` frees them.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,20 +38,35 @@ from orderlens.operators.derive import (
 )
 from orderlens.operators.quantiles import exact_quantile_frame
 from orderlens.plans import clean as cleaning
-from orderlens.plans import marts, models, quality
+from orderlens.plans import backtest, late_orders, marts, models, order_items, payments, quality, review_words
 from orderlens.plans.fact import build_fact_orders
 from orderlens.session import new_run_dir
 from orderlens.sources import ingest
-from orderlens.sources.raw import FACT_INPUTS, RAW_TABLES, read_raw_table, read_raw_tables
+from orderlens.sources.raw import FACT_INPUTS, RAW_TABLES, read_raw_table, read_raw_tables, tables_state
+
+log = logging.getLogger(__name__)
+
+# Per application and folder: the state of its tables, and what was built from them.
+_KEPT: dict[tuple[str, str], tuple[list, dict[str, object]]] = {}
 
-_MEMO: dict[tuple, object] = {}
+
+def release(spark: SparkSession, folder: str) -> None:
+    """Forget what was built from ``folder``, and free the storage that it takes."""
+    _, built = _KEPT.pop((spark.sparkContext.applicationId, folder.rstrip("/")), (None, {}))
+    for value in built.values():
+        if isinstance(value, DataFrame):
+            value.unpersist()
 
 
 def _memo(spark: SparkSession, folder: str, what: str, build):
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), what)
-    if key not in _MEMO:
-        _MEMO[key] = build()
-    return _MEMO[key]
+    """Build ``what`` once for as long as the tables of ``folder`` stay as they are."""
+    key, now = (spark.sparkContext.applicationId, folder.rstrip("/")), tables_state(spark, folder, FACT_INPUTS)
+    if key in _KEPT and _KEPT[key][0] != now:
+        release(spark, folder)
+    built = _KEPT.setdefault(key, (now, {}))[1]
+    if what not in built:
+        built[what] = build()
+    return built[what]
 
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,14 +199,15 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Build the fact table, publish it to a fresh analytics namespace, return it."""
     from orderlens.plans.publish import publish_fact
 
-    fact = build_fact_orders(read_raw_tables(spark, folder, FACT_INPUTS))
-    published = publish_fact(fact, new_run_dir(spark, "layers"))
-    # Later analyses read the published table, provided its files split into enough tasks
-    # to keep every core busy (a small table can come back as one file).
-    if published.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        key = (spark.sparkContext.applicationId, folder.rstrip("/"), "fact")
-        _MEMO.setdefault(key, published.persist(StorageLevel.MEMORY_AND_DISK))
-    return published
+    return publish_fact(build_fact_orders(read_raw_tables(spark, folder, FACT_INPUTS)), new_run_dir(spark, "layers"))
+
+
+def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the item table and publish it to a fresh analytics namespace."""
+    from orderlens.plans.publish import publish_fact
+
+    items = order_items.fact_order_items(_tables(spark, folder), clean_table(spark, folder))
+    return publish_fact(items, new_run_dir(spark, "layers"), table="fact_order_items")
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,6 +358,10 @@ def partial_dependence_all(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def satisfaction_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.satisfaction_model_backtest(fact_table(spark, folder))
+
+
 # --- Dashboards and rankings ---------------------------------------------------------
 
 
@@ -405,6 +428,27 @@ def seller_delay_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame
     return marts.seller_delay_quantiles_approx(clean_table(spark, folder))
 
 
+def late_orders_matched(spark: SparkSession, folder: str) -> DataFrame:
+    """Match late orders with punctual ones, write the pairs, and log how many were found."""
+    pairs = f"{new_run_dir(spark, 'late-orders')}/matched"
+    late_orders.late_orders_matched(clean_table(spark, folder)).write.parquet(pairs)
+    matched = spark.read.parquet(pairs)
+    log.info("late orders: %s", late_orders.match_report(matched).first().asDict())
+    return matched
+
+
+def delivery_curve_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return late_orders.delivery_curve_by_state(clean_table(spark, folder))
+
+
+def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    return review_words.complaint_words(_raw(spark, folder, "order_reviews"))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return payments.payment_reconciliation(_raw(spark, folder, "order_items"), _raw(spark, folder, "order_payments"))
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish the fact table, then write the four dashboard tables from it.
 
@@ -458,11 +502,11 @@ def stream_quarantine_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, folder, new_run_dir(spark, "stream-quarantine"))
 
 
-def stream_logit_scores(spark: SparkSession, folder: str, files: int = 8) -> DataFrame:
-    """Publish the fact table as ``files`` files, then score it as a stream of files."""
+def stream_logit_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact table to a folder, then score it as a stream of files."""
     from orderlens.streaming.pipelines import stream_logit_scores as run
 
     root = new_run_dir(spark, "stream-scores")
     fact_folder = f"{root}/fact"
-    fact_table(spark, folder).repartition(files).write.mode("overwrite").parquet(fact_folder)
+    fact_table(spark, folder).write.parquet(fact_folder)
     return run(spark, fact_folder, multivariate_coefficients(spark, folder), list(models.FEATURES), root)

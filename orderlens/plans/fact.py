@@ -3,8 +3,8 @@
 One lazy plan: per-order reductions first (items, payments, reviews), zip centroids once,
 then left joins that can only add columns, never rows. The two shuffles on ``order_id``
 (the reductions) and the one on ``customer_id`` (buyers) are the only wide exchanges; the
-zip centroids are bounded by the set of zip prefixes and the seller table is small, so
-adaptive execution broadcasts them after measuring their size.
+zip centroids are bounded by the set of zip prefixes, so adaptive execution broadcasts them
+after measuring their size. The orders of one seller are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from orderlens.operators.aggregates import (
     seller_locations,
     zip_centroids,
 )
+from orderlens.operators.joins import spread_left_join
 from orderlens.operators.derive import (
     ORDER_DATE_COLUMNS,
     calendar_columns,
@@ -113,7 +114,7 @@ def assemble_fact(
         .join(reviews, "order_id", "left")
         .join(customer_geo, "customer_zip_code_prefix", "left")
     )
-    fact = fact.join(seller_geo, fact["first_seller_id"] == seller_geo["seller_id"], "left")
+    fact = spread_left_join(fact, seller_geo, "first_seller_id", "seller_id", "order_id")
     fact = (
         fact.withColumns(span_columns())
         .withColumns(flag_columns())

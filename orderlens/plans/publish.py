@@ -20,15 +20,15 @@ ANALYTICS = "analytics"
 log = logging.getLogger(__name__)
 
 
-def publish_fact(fact: DataFrame, layer_root: str, namespace: str = ANALYTICS) -> DataFrame:
-    """Write ``fact`` as ``<namespace>.fact_orders`` under ``layer_root``; log its size, return the table."""
+def publish_fact(fact: DataFrame, layer_root: str, namespace: str = ANALYTICS, table: str = "fact_orders") -> DataFrame:
+    """Write ``fact`` as ``<namespace>.<table>`` under ``layer_root``; log its size, return the table."""
     spark = fact.sparkSession
     ensure_namespace(spark, namespace, f"{layer_root}/{namespace}")
-    location = f"{layer_root}/{namespace}/fact_orders"
-    replace_table(fact, namespace, "fact_orders", location)
-    table = spark.read.parquet(location)
-    log.info("published %s.fact_orders: %d rows, %d columns", namespace, table.count(), len(table.columns))
-    return table
+    location = f"{layer_root}/{namespace}/{table}"
+    replace_table(fact, namespace, table, location)
+    published = spark.read.parquet(location)
+    log.info("published %s.%s: %d rows, %d columns", namespace, table, published.count(), len(published.columns))
+    return published
 
 
 def build_from_exports(

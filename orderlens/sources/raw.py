@@ -88,6 +88,22 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def tables_state(spark: SparkSession, folder: str, names: tuple[str, ...] = RAW_TABLES) -> list[tuple]:
+    """Files, bytes and time of the last change of each table: equal as long as no file changes.
+
+    Read from the file system's own records, without listing the files one by one here.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            size = fs.getContentSummary(path)
+            state.append((name, size.getFileCount(), size.getLength(), fs.getFileStatus(path).getModificationTime()))
+    return state
+
+
 def with_stored_order(df: DataFrame) -> DataFrame:
     """Add each row's file and position, which sort as the rows of a Parquet table are stored."""
     return df.select(

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows, duck
 from orderlens import jobs
 from orderlens.operators import profile, stats
-from orderlens.plans import clean, fact, marts, quality
+from orderlens.plans import clean, fact, late_orders, marts, order_items, payments, quality
 from orderlens.streaming import pipelines
 
 CASES = [
@@ -63,6 +63,10 @@ CASES = [
     ("repeat_rate_by_first_delivery", marts.REPEAT_RATE_BY_FIRST_DELIVERY_SQL),
     ("payment_mix_by_month", marts.PAYMENT_MIX_BY_MONTH_SQL),
     ("delivery_promise_accuracy", marts.DELIVERY_PROMISE_ACCURACY_SQL),
+    ("late_orders_matched", late_orders.LATE_ORDERS_MATCHED_SQL),
+    ("delivery_curve_by_state", late_orders.DELIVERY_CURVE_BY_STATE_SQL),
+    ("fact_order_items", order_items.FACT_ORDER_ITEMS_SQL),
+    ("payment_reconciliation", payments.PAYMENT_RECONCILIATION_SQL),
     ("seller_review_text_profile", marts.SELLER_REVIEW_TEXT_PROFILE_SQL),
 ]
 
