@@ -99,11 +99,14 @@ def first_review_score(
     )
 
 
-def zip_centroids(geolocation: DataFrame) -> DataFrame:
-    """Mean latitude and longitude of every zip prefix; NaN and null points skipped per column."""
+def zip_centroids(geolocation: DataFrame, *by: str) -> DataFrame:
+    """Mean latitude and longitude of every zip prefix; NaN and null points skipped per column.
+
+    Further columns ``by`` divide a prefix's points.
+    """
     return (
         geolocation.filter(F.col("geolocation_zip_code_prefix").isNotNull())
-        .groupBy(F.col("geolocation_zip_code_prefix").cast("bigint").alias("zip_code_prefix"))
+        .groupBy(F.col("geolocation_zip_code_prefix").cast("bigint").alias("zip_code_prefix"), *by)
         .agg(
             F.avg(nan_to_null("geolocation_lat")).alias("lat"),
             F.avg(nan_to_null("geolocation_lng")).alias("lng"),

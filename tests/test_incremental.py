@@ -13,6 +13,7 @@ from orderlens.plans import upsert
 from orderlens.plans.marts import KPI_SALES_SQL
 from orderlens.plans.quality import QUARANTINE_BAD_DATES_SQL
 from orderlens.session import new_run_dir
+from orderlens.sources.raw import NATURAL_KEYS
 from orderlens.streaming import pipelines
 
 
@@ -53,11 +54,49 @@ def test_a_later_delivery_adds_and_replaces_orders(spark, sf0001):
     assert all(got[i] == r["purchase_year_month"] for i, r in known.items() if i != moved)
 
 
+def test_deliveries_in_parts_give_the_table_of_a_whole_build(spark, sf0001):
+    """First most rows, then late ones of each kind on their own; the sum is the whole input."""
+    root = new_run_dir(spark, "upsert-parts")
+    whole = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in upsert.FACT_INPUTS}
+    # Copies of a row must come in one delivery, so rows are drawn by natural key.
+    late = lambda name: F.abs(F.xxhash64(*NATURAL_KEYS[name] if name != "geolocation" else ["geolocation_zip_code_prefix"])) % 5 == 0
+    for name, rows in whole.items():
+        rows.where(~late(name)).coalesce(1).write.parquet(f"{root}/most/{name}.parquet")
+    upsert.upsert_fact_orders(spark, f"{root}/most", root, delivery="most")
+    for name in ("order_items", "geolocation", "sellers", "order_payments", "buyers", "order_headers"):
+        whole[name].where(late(name)).write.parquet(f"{root}/late-{name}/{name}.parquet")
+        upsert.upsert_fact_orders(spark, f"{root}/late-{name}", root, delivery=name)
+    table = upsert.read_table(spark, f"{root}/fact_orders").drop("review_score", "has_review")
+    want = duck(sf0001, DEDUPED_FACT_TABLE_SQL).drop(columns=["review_score", "has_review"])
+    assert_same_rows(table, want)
+
+
+@pytest.mark.parametrize("write", range(4))
+def test_a_stop_during_any_write_loses_and_doubles_nothing(spark, sf0001, monkeypatch, write):
+    root = new_run_dir(spark, "upsert-stops")
+    folders = ["_store", "touched_orders", "_record", "build_orders"]
+    real = getattr(upsert, folders[write])
+
+    def stopped(*args):
+        if folders[write] == "_store":  # after some of the tables
+            args[0].read.parquet(f"{sf0001}/order_headers.parquet").write.parquet(f"{root}/sources/order_headers/_load={args[3]}")
+        elif folders[write] == "_record":  # the folder is there, its file is not
+            path = f"{args[1]}/unfinished/_temporary/0/x"
+            args[0].createDataFrame([("{",)], "value string").write.text(path)
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(upsert, folders[write], stopped)
+    with pytest.raises(KeyboardInterrupt):
+        upsert.upsert_fact_orders(spark, sf0001, root)
+    monkeypatch.setattr(upsert, folders[write], real)
+    assert_same_rows(upsert.upsert_fact_orders(spark, sf0001, root), duck(sf0001, DEDUPED_FACT_TABLE_SQL))
+
+
 def test_a_damaged_commit_record_is_an_error(spark, sf0001):
     root = new_run_dir(spark, "upsert-damaged")
     upsert.upsert_fact_orders(spark, sf0001, root, stop_after=1)
     # Made up for the test: a record cut off in the middle.
-    spark.createDataFrame([('{"delivery": "fir',)], "value string").write.text(f"{root}/fact_orders/_commits/damaged")
+    spark.createDataFrame([('{"seq": 1, "bat',)], "value string").write.text(f"{root}/fact_orders/_commits/damaged")
     with pytest.raises(Exception, match="(?i)malformed"):
         upsert.read_table(spark, f"{root}/fact_orders").count()
 
