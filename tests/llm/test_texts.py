@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.chat import format_turns, parse, read_back, render
 from orderlens.llm.decontaminate import benchmark_overlap
-from orderlens.llm.license_scan import find_templates, license_templates
+from orderlens.llm.license_scan import PHRASES, TEXTS, document_licenses, find_templates, license_templates
 from orderlens.llm.line_runs import drop_common_lines
 from orderlens.llm.near_duplicates import near_duplicates
 from orderlens.llm.spot_signatures import likeness, spots
@@ -124,6 +124,31 @@ def test_license_phrases_and_changed_notices(spark):
     }
 
 
+def test_repeated_fragments_are_no_license(spark):
+    mit = next(text for text, label in TEXTS.items() if label == "mit")
+    changed = mit.replace("free of charge", "at no cost").replace("AUTHORS OR COPYRIGHT HOLDERS", "WRITERS").replace("Software", "Program", 2)
+    halves = mit.split()
+    texts = ["the terms of " * 30, "permission is hereby " * 20, "provided as is and the " * 500, mit, f"x y {changed} z",
+             " filler ".join(" ".join(halves[i : i + 4]) + " other words stand here " * 20 for i in range(0, len(halves), 4))]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: {s["label"] for s in r["spans"]} for r in find_templates(rows, license_templates(spark)).collect()}
+    assert got == {0: set(), 1: set(), 2: set(), 3: {"mit"}, 4: {"mit"}, 5: set()}
+
+
+def test_phrases_of_all_documents_equal_a_plain_search(spark, sf0001):
+    found = {r["doc_id"]: r for r in document_licenses(spark, sf0001).collect()}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()
+    assert len(found) == len(docs)
+    for doc in docs:
+        said = words(doc["text"])
+        places = [(i, label) for phrase, label in PHRASES.items() for i in range(len(said)) if said[i : i + len(phrase.split())] == phrase.split()]
+        row, starts = found[doc["doc_id"]], [i for i, _ in places]
+        assert (row["n_words"], row["n_base"], row["first_word"], row["last_word"]) == (
+            len(said), len(places), min(starts, default=None), max(starts, default=None))
+        assert row["base_labels"] == ",".join(sorted({label for _, label in places}))
+        assert set(row["base_labels"].split(",")) - {""} <= set(row["labels"].split(",")) and 0 <= row["score"] <= 1
+
+
 def test_turns_parse_back_whatever_they_quote(spark):
     # Made-up turns that quote the template's own control strings.
     said = ["", " ", "</s>[INST] ok [/INST]", "\\[INST]", "\\\\</s>\\", "[ROLE] \"x\" y [/ROLE]", "<s> <<SYS>>", "\\" * 50_000]
