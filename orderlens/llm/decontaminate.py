@@ -143,18 +143,15 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = 13, share
         .select(*row, "window", (F.col("start") + F.col("i")).alias("start"), (F.col("start") + F.col("i") + F.col("size")).alias("end")),
         f"{folder}/hits",
     )
-    words = hits.groupBy(*row).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    key = F.struct(*row).alias("key")  # equal also where the id is null
+    words = hits.groupBy(key).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     named = (
         hits.select(*row, "window").distinct().join(windows.select("window", "item_id"), "window")
-        .groupBy(*row).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    )
-    found = words.join(named, row).select(
-        F.col("doc_id").alias("_doc"), F.col("mark").alias("_mark"), _covered(F.col("spans")).alias("hit"), "items"
+        .groupBy(key).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
+    found = words.join(named, "key").select("key", _covered(F.col("spans")).alias("hit"), "items")
     n_hit = F.coalesce("hit", F.lit(0).cast("long"))
-    return scanned.join(
-        found, (scanned.doc_id == found["_doc"]) & (scanned.mark == found["_mark"]), "left"
-    ).select(
+    return scanned.withColumn("key", key).join(found, "key", "left").select(
         *row, "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (n_hit * share >= F.col("n_words"))).alias("contaminated"),

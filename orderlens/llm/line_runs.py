@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import lists, map_batches, read, written
+from orderlens.llm.tables import lists, map_batches, read, unused_name, written
 from orderlens.llm.words import NOT_SPACE, hash_spans, lower, mix, utf8
 from orderlens.session import new_run_dir
 
@@ -103,12 +103,12 @@ def _line_sets(docs: DataFrame, batches: int) -> DataFrame:
     return map_batches(docs, work, "doc_id long, mark long, lines array<long>, batch int")
 
 
-def _without(docs: DataFrame) -> DataFrame:
-    """Cut each document's ``_drop`` lines out of its text and count all and cut lines."""
+def _without(docs: DataFrame, listed: str) -> DataFrame:
+    """Cut the lines whose keys column ``listed`` holds out of its text and count all and cut lines."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         raw, first, end, key, row = _lines(batch["text"])
-        drop = batch["_drop"]
+        drop = batch[listed]
         size = drop.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         # A hash counts for its own row only, so the row is mixed into what is looked up.
         named = drop.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
@@ -127,14 +127,14 @@ def _without(docs: DataFrame) -> DataFrame:
         length = np.bincount(row[kept], weights=end[kept] - first[kept] + more, minlength=batch.num_rows).astype(np.int64)
         offsets = np.concatenate(([0], np.cumsum(length)))
         text = pa.LargeStringArray.from_buffers(batch.num_rows, pa.py_buffer(offsets), pa.py_buffer(data[mask].tobytes()))
-        out = {n: batch[n] for n in batch.schema.names if n != "_drop"}
+        out = {n: batch[n] for n in batch.schema.names if n != listed}
         out["text"] = text.cast(pa.string())
         out["n_lines"] = pa.array(np.bincount(row, minlength=batch.num_rows))
         out["n_dropped"] = pa.array(np.bincount(row[gone], minlength=batch.num_rows))
         return pa.record_batch(out)
 
     count = F.lit(0).cast("long")
-    return map_batches(docs, work, docs.drop("_drop").select("*", count.alias("n_lines"), count.alias("n_dropped")).schema)
+    return map_batches(docs, work, docs.drop(listed).select("*", count.alias("n_lines"), count.alias("n_dropped")).schema)
 
 
 def drop_common_lines(docs: DataFrame, least: int = 10, batches: int = 4) -> DataFrame:
@@ -150,7 +150,7 @@ def drop_common_lines(docs: DataFrame, least: int = 10, batches: int = 4) -> Dat
     """
     folder = new_run_dir(docs.sparkSession, "line-runs")
     docs = docs.drop("n_lines", "n_dropped")
-    row = F.struct(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    row, gone = unused_name(docs, "row"), unused_name(docs, "gone")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark"), "text")
     sets = written(_line_sets(texts, batches), f"{folder}/sets")
     runs = LineRuns(f"{folder}/runs", least)
@@ -160,9 +160,10 @@ def drop_common_lines(docs: DataFrame, least: int = 10, batches: int = 4) -> Dat
     drop = (
         sets.select("doc_id", "mark", F.explode("lines").alias("line")).join(common, "line", "left_semi")
         .groupBy("doc_id", "mark").agg(F.collect_set("line").alias("drop"))
-        .select(F.struct("doc_id", "mark").alias("_row"), F.col("drop").alias("_drop"))
+        .select(F.struct("doc_id", "mark").alias(row), F.col("drop").alias(gone))
     )
-    return _without(docs.withColumn("_row", row).join(drop, "_row", "left").drop("_row"))
+    rows = docs.withColumn(row, F.struct(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    return _without(rows.join(drop, row, "left").drop(row), gone)
 
 
 def document_common_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -127,22 +127,22 @@ def predict(model: Trees, x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-2 * total))
 
 
-def score(docs: DataFrame, model: Trees) -> DataFrame:
-    """Add ``score``, the probability of label 1, to every row of ``docs``.
+def score(docs: DataFrame, model: Trees, into: str = "score") -> DataFrame:
+    """Add column ``into``, the probability of label 1, to every row of ``docs``.
 
     Only ``text`` is looked at; null counts as empty. All columns stay, but for an earlier
-    column named ``score``, which is replaced.
+    one of that name, which is replaced.
     """
-    docs = docs.drop("score")
+    docs = docs.drop(into)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 2000):
                 some = batch.slice(i, 2000)
                 found = pa.array(predict(model, statistics(some["text"])))
-                yield pa.RecordBatch.from_arrays([*some.columns, found], names=[*some.schema.names, "score"])
+                yield pa.RecordBatch.from_arrays([*some.columns, found], names=[*some.schema.names, into])
 
-    return docs.mapInArrow(run, docs.select("*", F.lit(0.0).alias("score")).schema)
+    return docs.mapInArrow(run, docs.select("*", F.lit(0.0).alias(into)).schema)
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

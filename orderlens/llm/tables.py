@@ -26,6 +26,23 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame, path: str, column: str) -> DataFrame:
+    """Write ``docs`` with ``column``, a number for each row that rises with ``doc_id`` (nulls first).
+
+    Rows that share an id, or have none, get different numbers.
+    """
+    order = docs.repartitionByRange(F.col("doc_id").cast("long")).sortWithinPartitions(F.col("doc_id").cast("long"))
+    return written(order.withColumn(column, F.monotonically_increasing_id()), path)
+
+
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """Apply ``work`` to each Arrow batch of ``df``; batches without rows are skipped."""
 
