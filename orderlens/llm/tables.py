@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+#: Bytes that a task works on at a time.
+TOGETHER = 4 << 20
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
@@ -44,12 +48,17 @@ def numbered(docs: DataFrame, path: str, column: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
-    """Apply ``work`` to each Arrow batch of ``df``; batches without rows are skipped."""
+    """Apply ``work``, which treats every row by itself, to Arrow batches of ``df``.
+
+    Batches are cut to about ``TOGETHER`` bytes, since numpy needs many bytes for each one of a
+    text; rows are never cut. Batches without rows are skipped.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield work(batch)
+            rows = max(1, batch.num_rows * TOGETHER // max(batch.nbytes, TOGETHER))
+            for i in range(0, batch.num_rows, rows):
+                yield work(batch.slice(i, rows))
 
     return df.mapInArrow(run, schema)
 
