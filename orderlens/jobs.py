@@ -18,7 +18,6 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.operators import profile, stats
 from orderlens.operators.aggregates import (

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.dates import is_unreadable_date
 from orderlens.operators.derive import ORDER_DATE_COLUMNS, REVIEW_DATE_COLUMNS
-from orderlens.operators.profile import table_null_profile
 from orderlens.functions.missing import NULL_TOKENS
 from orderlens.plans.fact import parse_timestamp_sql
 from orderlens.sources.raw import NATURAL_KEYS, RAW_SCHEMAS
