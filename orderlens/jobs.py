@@ -37,7 +37,10 @@ from orderlens.operators.derive import (
 )
 from orderlens.operators.quantiles import exact_quantile_frame
 from orderlens.plans import clean as cleaning
-from orderlens.plans import backtest, late_orders, marts, models, order_items, payments, quality, review_words
+from orderlens.plans import (
+    backlog, backtest, bought_together as baskets, cities, delay_shifts, late_orders, marts, models,
+    nearest_sellers as nearest, order_items, payments, quality, review_words, seller_record,
+)
 from orderlens.plans.fact import build_fact_orders
 from orderlens.session import new_run_dir
 from orderlens.sources import ingest
@@ -448,6 +451,31 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_reconciliation(_raw(spark, folder, "order_items"), _raw(spark, folder, "order_payments"))
 
 
+def nearest_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return nearest.nearest_sellers(_raw(spark, folder, "buyers"), _raw(spark, folder, "sellers"), zip_centroids(spark, folder))
+
+
+def seller_delay_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_shifts.seller_delay_shifts(clean_table(spark, folder))
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("order_headers", "buyers", "order_items", "products")
+    return baskets.bought_together(baskets.categories_per_person(*_tables(spark, folder, names).values()))
+
+
+def seller_record_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return seller_record.seller_record_at_purchase(clean_table(spark, folder), _raw(spark, folder, "order_reviews"))
+
+
+def daily_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return backlog.daily_backlog(clean_table(spark, folder))
+
+
+def city_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    return cities.city_spellings(*_tables(spark, folder, ("buyers", "sellers", "geolocation")).values())
+
+
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish the fact table, then write the four dashboard tables from it.
 

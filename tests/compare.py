@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -40,8 +41,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
+    if type(v) is datetime.date:
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, str)):
         return tuple(v.tolist() if hasattr(v, "tolist") else v)
     return v
