@@ -50,6 +50,8 @@ def nearest_sellers(buyers: DataFrame, sellers: DataFrame, centroids: DataFrame,
     around = _in_cubes(homes).join(full, cube).groupBy("zip_code_prefix", "lat", "lng").agg(
         F.max_by(F.struct(*cube), "level").alias("cube")
     ).select("zip_code_prefix", F.col("lat").alias("home_lat"), F.col("lng").alias("home_lng"), "cube.*")
+    # Few bytes, but much work for each prefix: keep all tasks busy, also where Spark would merge them.
+    around = around.repartition(int(buyers.sparkSession.conf.get("spark.sql.shuffle.partitions")), "zip_code_prefix")
     for axis in _AXES:
         around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 2, F.col(axis) + 2)))
     distance = haversine_km(F.col("home_lat"), F.col("home_lng"), F.col("lat"), F.col("lng"))
