@@ -12,6 +12,7 @@ All of it is made of built-in column functions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -89,6 +90,65 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     )
 
 
+def fingerprints(docs: DataFrame, anchors: list[str], path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the documents' fingerprints under ``path``: who has which, and each one's spots once.
+
+    Returns ``doc_id`` and ``fingerprint``, and ``fingerprint`` and ``spots``. However many copies
+    a document has, its spots are stored and compared once.
+    """
+    marked = written(docs.select("doc_id", spots(F.col("text"), anchors).alias("spots")).withColumn(
+        "fingerprint", digest(F.col("spots"))
+    ), f"{path}/documents")
+    members = marked.select("doc_id", "fingerprint")
+    return members, written(marked.groupBy("fingerprint").agg(F.first("spots").alias("spots")), f"{path}/fingerprints")
+
+
+def find_similar(queries: DataFrame, docs: DataFrame, least: float = 0.5, often: int = 1000) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Find all documents that are at least ``least`` alike to one of ``queries``, by fingerprints.
+
+    Both tables need ``doc_id`` and ``text``. Returns three tables: pairs (``query``, ``found``,
+    ``likeness``) of different or equal fingerprints, and the members (``doc_id``,
+    ``fingerprint``) of the queries' and of the documents' fingerprints. No pair is missed.
+
+    Fingerprints are partitioned by their length, so that two similar ones lie in the same or in
+    neighbouring partitions. Similar ones also share a spot among the first few of each, in any
+    order that is the same for all; spots that more than one fingerprint in ``often`` has come
+    last, so that they bring few candidates together. There are at most ``often`` times as
+    many such spots as a fingerprint has on average.
+    """
+    root = new_run_dir(docs.sparkSession, "similar")
+    anchors = common_words(docs)
+    members, corpus = fingerprints(docs, anchors, f"{root}/corpus")
+    asking, asked = fingerprints(queries, anchors, f"{root}/queries")
+    spot = F.explode("spots").alias("spot")
+    frequent = written(
+        corpus.select(spot).groupBy("spot").count().where(F.col("count") * often > corpus.count()).select("spot", F.lit(True).alias("often")),
+        f"{root}/frequent",
+    )
+
+    def firsts(prints: DataFrame) -> DataFrame:
+        """The spots that a similar fingerprint must share one of, with size and length partition."""
+        size = F.size("spots")
+        ranked = prints.select("fingerprint", size.alias("size"), spot).join(F.broadcast(frequent), "spot", "left").groupBy(
+            "fingerprint", "size"
+        ).agg(F.sort_array(F.collect_list(F.struct(F.coalesce("often", F.lit(False)).alias("often"), "spot"))).alias("ranked"))
+        # A little less than the exact share, so that rounding cannot cut a spot too many.
+        needed = F.ceil(F.col("size") * least - 1e-9)
+        return ranked.select(
+            "fingerprint", "size", F.floor(F.log("size") / -math.log(least) + 1e-9).alias("part"),
+            F.explode(F.slice("ranked.spot", F.lit(1), (F.col("size") - needed + 1).cast("int"))).alias("spot"),
+        )
+
+    near = F.explode(F.sequence(F.col("part") - 1, F.col("part") + 1)).alias("part")
+    wanted = firsts(asked).select(F.col("fingerprint").alias("query"), F.col("size").alias("wanted"), near, "spot")
+    fits = (F.col("size") >= F.col("wanted") * least - 1e-9) & (F.col("wanted") >= F.col("size") * least - 1e-9)
+    pairs = wanted.join(firsts(corpus), ["part", "spot"]).where(fits).select("query", F.col("fingerprint").alias("found")).distinct()
+    compared = pairs.join(asked.select(F.col("fingerprint").alias("query"), F.col("spots").alias("a")), "query").join(
+        corpus.select(F.col("fingerprint").alias("found"), F.col("spots").alias("b")), "found"
+    ).select("query", "found", likeness(F.col("a"), F.col("b"), least).alias("likeness"))
+    return compared.where(F.col("likeness") >= least), asking, members
+
+
 def compare_versions(versions: DataFrame, corpus: DataFrame, least: float = 0.02) -> DataFrame:
     """Compare each document with an edited version of it and with the document after it.
 

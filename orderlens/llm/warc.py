@@ -7,7 +7,8 @@ A task owns the records that start in its range. The magic can also occur by cha
 record, about once in 16 MB, and then cuts it in two: the parts are joined again, in the task
 or, where a range ends between them, in a second small step.
 
-File names must not end in .gz, or Spark inflates whole files by itself.
+Files whose names end in .gz, as most archives' do, are read as they are too, but Spark gives each
+to one task, which takes it as a stream. Any other name lets a large file be divided.
 """
 
 from __future__ import annotations
@@ -27,6 +28,13 @@ from orderlens.session import new_run_dir
 MAGIC = b"\x1f\x8b\x08"
 WARC = b"WARC/"
 RECORD_ID = "urn:page:"
+#: Keeps Spark from inflating files named .gz by itself, which would hide where records start.
+#: The second setting has two names: Hadoop's own, and the one in the Hadoop client that Spark ships.
+AS_STORED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+}
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -100,7 +108,7 @@ class _Member:
 
 def _members(spark: SparkSession, path: str, whole: bool) -> DataFrame:
     """Complete members (their content), or the parts of members that a range's end cuts."""
-    between = spark.read.options(encoding="ISO-8859-1", lineSep=MAGIC.decode("latin-1")).text(path).select(
+    between = spark.read.options(encoding="ISO-8859-1", lineSep=MAGIC.decode("latin-1"), **AS_STORED).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range"),
         F.col("value").cast("binary").alias("part"),
     )

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from orderlens.llm import sharding
 from orderlens.llm.packing import pack, sequences
 from orderlens.llm.quality import fit, score
-from orderlens.llm.warc import _packed, read_archives, write_archives
+from orderlens.llm.warc import _packed, _record, read_archives, write_archives
 from orderlens.session import new_run_dir
 
 TEXTS = [None, "", "Hello, world!", "it's 2024; naïve café...", "a" * 5000, "word " * 20_000, "Hello, world!", "<|endoftext|> x", "<|ENDOFTEXT|>"]
@@ -98,6 +98,18 @@ def test_a_magic_inside_a_record_does_not_split_it(spark):
             spark.conf.set(key, value)
 
 
+def test_archives_named_gz_are_read(spark, tmp_path):
+    # Made up for the test: two files as crawlers name them, one record with gzip's magic inside.
+    bodies = {f"{f}-{i}": f"page {i} of {f} ".encode() * (1 + 900 * i) + b"\x1f\x8b\x08" * (i == 2) for f in "ab" for i in range(5)}
+    for f in "ab":
+        members = [
+            _record(i, "http://x", bodies[f"{f}-{i}"], "", None, "2020-01-01T00:00:00Z") for i in range(5)
+        ]
+        (tmp_path / f"{f}.warc.gz").write_bytes(b"".join(members))
+    got = [bytes(r["payload"]) for r in read_archives(spark, str(tmp_path)).collect()]
+    assert sorted(got) == sorted(bodies.values())
+
+
 def test_quality_model_on_held_out_rows(spark):
     text = F.when(F.col("doc_id") % 3 == 0, "BUY NOW!! $$$ ### CHEAP!! ").otherwise("The quiet river runs past the old mill. ")
     rows = spark.range(900).select(F.col("id").alias("doc_id")).withColumn("text", F.repeat(text, (F.col("doc_id") % 7 + 1).cast("int")))

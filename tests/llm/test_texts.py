@@ -14,7 +14,7 @@ from orderlens.llm.decontaminate import benchmark_overlap
 from orderlens.llm.license_scan import PHRASES, TEXTS, document_licenses, find_templates, license_templates
 from orderlens.llm.line_runs import drop_common_lines
 from orderlens.llm.near_duplicates import near_duplicates
-from orderlens.llm.spot_signatures import likeness, spots
+from orderlens.llm.spot_signatures import common_words, find_similar, likeness, spots
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LONG = " ".join(f"word{i}" for i in range(30_000))
@@ -173,3 +173,26 @@ def test_fingerprints_tell_edits_from_other_texts(docs):
     assert row["same"] == row["none"] == 1
     assert 0 < row["edit"] < 1 and row["other"] == 0
 
+
+@pytest.mark.parametrize("least", [0.3, 0.5, 0.8])
+def test_similar_documents_equal_comparing_all(spark, least):
+    rng = np.random.default_rng(8)
+    texts = odd_texts()
+    for size in (5, 12, 40):  # made-up texts of common and rare words, with changed copies
+        base = [("the" if i % 3 == 0 else f"v{w}") for i, w in enumerate(rng.integers(0, 60, size * 3))]
+        for changes in range(8):
+            copy = list(base)
+            for at in rng.integers(0, len(copy), changes * size // 12):
+                copy[at] = f"z{rng.integers(9)}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    anchors = common_words(docs)
+    prints = {r[0]: set(r[1]) for r in docs.select("doc_id", spots(F.col("text"), anchors)).collect()}
+    alike = lambda a, b: len(a & b) / len(a | b)
+    want = {(q, d): alike(prints[q], prints[d]) for q in prints if q % 3 == 0 for d in prints if alike(prints[q], prints[d]) >= least}
+    pairs, asking, members = find_similar(docs.where("doc_id % 3 = 0"), docs.repartition(3), least, often=20)
+    who = lambda table, name: table.select(F.col("doc_id").alias(f"{name}_id"), F.col("fingerprint").alias(name))
+    rows = pairs.join(who(asking, "query"), "query").join(who(members, "found"), "found").collect()
+    got = {(r["query_id"], r["found_id"]): r["likeness"] for r in rows}
+    assert len(rows) == len(got) and got == pytest.approx(want) and len(want) > len(prints) / 2
+    assert find_similar(docs.limit(0), docs, least)[0].count() == find_similar(docs, docs.limit(0), least)[0].count() == 0
