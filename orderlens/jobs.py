@@ -38,8 +38,8 @@ from orderlens.operators.derive import (
 from orderlens.operators.quantiles import exact_quantile_frame
 from orderlens.plans import clean as cleaning
 from orderlens.plans import (
-    backlog, backtest, bought_together as baskets, cities, delay_shifts, late_orders, marts, models,
-    nearest_sellers as nearest, order_items, payments, quality, review_words, seller_record,
+    backlog, backtest, bought_together as baskets, cities, delay_shifts, drivers, late_orders, marts, models,
+    nearest_sellers as nearest, order_items, payments, promises, quality, review_words, seller_record,
 )
 from orderlens.plans.fact import build_fact_orders
 from orderlens.session import new_run_dir
@@ -472,6 +472,14 @@ def daily_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return backlog.daily_backlog(clean_table(spark, folder))
 
 
+def delivery_promise_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return promises.delivery_promise_backtest(clean_table(spark, folder))
+
+
+def satisfaction_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.satisfaction_drivers(fact_table(spark, folder))
+
+
 def city_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return cities.city_spellings(*_tables(spark, folder, ("buyers", "sellers", "geolocation")).values())
 

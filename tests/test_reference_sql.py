@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows, duck
 from orderlens import jobs
 from orderlens.operators import profile, stats
-from orderlens.plans import backlog, clean, fact, late_orders, marts, nearest_sellers, order_items, payments, quality, seller_record
+from orderlens.plans import backlog, clean, fact, late_orders, marts, nearest_sellers, order_items, payments, promises, quality, seller_record
 from orderlens.streaming import pipelines
 
 CASES = [
@@ -69,6 +69,7 @@ CASES = [
     ("payment_reconciliation", payments.PAYMENT_RECONCILIATION_SQL),
     ("nearest_sellers", nearest_sellers.NEAREST_SELLERS_SQL),
     ("seller_record_at_purchase", seller_record.SELLER_RECORD_AT_PURCHASE_SQL),
+    ("delivery_promise_backtest", promises.DELIVERY_PROMISE_BACKTEST_SQL),
     ("daily_backlog", backlog.DAILY_BACKLOG_SQL),
     ("seller_review_text_profile", marts.SELLER_REVIEW_TEXT_PROFILE_SQL),
 ]
