@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import parse_timestamp
-from orderlens.operators.aggregates import first_review_score, order_item_summary, payments_per_order, zip_centroids
+from orderlens.operators.aggregates import first_review_score, payments_per_order, zip_centroids
 from orderlens.plans.clean import dedupe_orders
-from orderlens.plans.fact import FACT_COLUMNS, FACT_SCHEMA, assemble_fact
+from orderlens.plans.fact import FACT_COLUMNS, FACT_SCHEMA, assemble_fact, located_item_summary
 from orderlens.session import path_exists
 from orderlens.sources.raw import FACT_INPUTS, NATURAL_KEYS, RAW_SCHEMAS, SOURCE_FILE, SOURCE_ROW, read_raw_table, table_path
 
@@ -124,14 +124,14 @@ def touched_orders(stored: dict[str, DataFrame], seq: int) -> DataFrame:
 def build_orders(stored: dict[str, DataFrame], ids: DataFrame) -> DataFrame:
     """Fact rows of the orders ``ids``, one per order id, from all their stored rows."""
     t = {name: _latest(stored[name].join(ids, "order_id", "left_semi"), name) for name in ORDER_KEYED}
+    centroids = _centroids(stored["geolocation"])
     fact = assemble_fact(
         orders=t["order_headers"],
         buyers=_latest(stored["buyers"], "buyers"),
-        item_summary=order_item_summary(t["order_items"]),
+        item_summary=located_item_summary(t["order_items"], _latest(stored["sellers"], "sellers"), centroids),
         payments=payments_per_order(t["order_payments"]),
         reviews=first_review_score(t["order_reviews"], (SEQ, SOURCE_FILE, SOURCE_ROW)),
-        centroids=_centroids(stored["geolocation"]),
-        sellers=_latest(stored["sellers"], "sellers"),
+        centroids=centroids,
     )
     return dedupe_orders(fact)
 

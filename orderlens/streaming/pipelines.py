@@ -19,8 +19,10 @@ from orderlens.operators.aggregates import (
     first_review_score,
     order_item_summary,
     payments_per_order,
+    seller_locations,
     zip_centroids,
 )
+from orderlens.operators.joins import spread_left_join
 from orderlens.operators.logit import probability
 from orderlens.plans.clean import clean_orders, dedupe_orders
 from orderlens.plans.fact import assemble_fact
@@ -79,14 +81,16 @@ def run_order_state_streams(spark: SparkSession, folder: str, root: str, max_fil
 
 def assembled_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact table over everything the streams have delivered so far."""
+    centroids = latest(spark, f"{root}/logs/zip_centroids", ["zip_code_prefix"])
+    sellers = seller_locations(append_log(spark, f"{root}/logs/sellers"), centroids)
+    items = latest(spark, f"{root}/logs/order_items", ["order_id"])
     return assemble_fact(
         orders=append_log(spark, f"{root}/logs/order_headers"),
         buyers=append_log(spark, f"{root}/logs/buyers"),
-        item_summary=latest(spark, f"{root}/logs/order_items", ["order_id"]),
+        item_summary=spread_left_join(items, sellers, "first_seller_id", "seller_id", "order_id"),
         payments=latest(spark, f"{root}/logs/order_payments", ["order_id"]),
         reviews=latest(spark, f"{root}/logs/order_reviews", ["order_id"]),
-        centroids=latest(spark, f"{root}/logs/zip_centroids", ["zip_code_prefix"]),
-        sellers=append_log(spark, f"{root}/logs/sellers"),
+        centroids=centroids,
     )
 
 
