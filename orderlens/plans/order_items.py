@@ -24,7 +24,8 @@ def fact_order_items(tables: dict[str, DataFrame], clean: DataFrame) -> DataFram
     """Build the item table from the raw tables and the clean orders.
 
     Copies of an item count once, and no item is lost: an unknown order, product or seller
-    leaves its columns null. Rows of one seller or product are spread over many tasks.
+    leaves its columns null. Rows of one seller are spread over many tasks; there are far more
+    products, and Spark itself divides the rows of one that fills a task.
     """
     details = F.struct("product_id", "seller_id", nan_to_null("price").alias("price"),
                        nan_to_null("freight_value").alias("freight_value"), "shipping_limit_date")
@@ -45,7 +46,7 @@ def fact_order_items(tables: dict[str, DataFrame], clean: DataFrame) -> DataFram
         "order_delivered_carrier_date", "delay_days", "is_late", "review_score",
     )
     rows = spread_left_join(items.join(orders, "order_id", "left"), sellers, "seller_id", "_seller", "order_id")
-    rows = spread_left_join(rows, products, "product_id", "_product", "order_id")
+    rows = rows.join(products, F.col("product_id") == F.col("_product"), "left")  # too many products to repeat
     late = F.col("order_delivered_carrier_date") > parse_timestamp("shipping_limit_date")
     distance = haversine_km(*map(F.col, ("customer_lat", "customer_lon", "seller_lat", "seller_lon")))
     return rows.withColumns({"distance_km": distance, "shipped_late": late.cast("int")}).select(*ITEM_COLUMNS)

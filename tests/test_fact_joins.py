@@ -6,6 +6,7 @@ import pytest
 
 from orderlens.plans.clean import clean_orders
 from orderlens.plans.fact import build_fact_orders
+from orderlens.plans.order_items import fact_order_items
 from orderlens.sources.raw import RAW_SCHEMAS, SOURCE_FILE, SOURCE_ROW
 
 
@@ -48,3 +49,15 @@ def test_a_repeated_seller_adds_no_rows_and_counts_no_item_twice(spark):
     assert (first.first_seller_id, first.seller_id, first.seller_city, first.seller_state) == ("s1", "s1", "c", "MG")
     assert (first.seller_lat, first.seller_lon, first.customer_lat) == (-21.0, -41.0, -20.0) and first.distance_km > 0
     assert (second.first_seller_id, second.seller_id, second.seller_city, second.distance_km) == ("gone", None, None, None)
+
+
+def test_products_are_not_repeated_to_join_them(spark, no_broadcasts):
+    """Products are many: only sellers may be repeated to spread a seller's items."""
+    tables = _tables(spark, [("s1", 1003, "c", "MG")])
+    tables["products"] = spark.createDataFrame([("x", " Toys "), ("y", None)], "product_id string, product_category_name string")
+    tables["category_translation"] = spark.createDataFrame([("toys", "toys_en")], "product_category_name string, product_category_name_english string")
+    items = fact_order_items(tables, clean_orders(build_fact_orders(tables)))
+    plan = items._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 2  # the sellers, for the orders' places and for the items'
+    found = {(r.order_id, r.order_item_id): (r.category_name, r.category_name_english, r.seller_state) for r in items.collect()}
+    assert found == {("o1", 1): ("toys", "toys_en", "MG"), ("o1", 2): ("toys", "toys_en", None), ("o2", 1): (None, None, None)}
