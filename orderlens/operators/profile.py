@@ -15,7 +15,7 @@ from orderlens.plans.clean import CLEAN_COLUMNS, DEDUPED_FACT_SQL, with_clean_sq
 from orderlens.plans.fact import FACT_COLUMNS, FACT_SCHEMA, with_fact_sql
 
 
-def _is_missing(df: DataFrame, name: str) -> F.Column:
+def is_missing(df: DataFrame, name: str) -> F.Column:
     c = F.col(name)
     dt = df.schema[name].dataType
     if isinstance(dt, (T.DoubleType, T.FloatType)):
@@ -25,7 +25,7 @@ def _is_missing(df: DataFrame, name: str) -> F.Column:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """``(column_name, null_count)`` for every column; NaN counts as null. One pass."""
-    aggs = [F.count_if(_is_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)]
+    aggs = [F.count_if(is_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)]
     wide = df.agg(*aggs)
     stacked = F.explode(
         F.array(*[
@@ -106,7 +106,7 @@ def preview(df: DataFrame, n: int = 5, key: str = "order_id") -> DataFrame:
 def table_null_profile(name: str, df: DataFrame) -> DataFrame:
     """``(table_name, column_name, rows, null_count, null_share)`` of one table, one pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count_if(_is_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)
+        F.count_if(is_missing(df, c)).alias(f"c{i}") for i, c in enumerate(df.columns)
     ]
     wide = df.agg(*aggs)
     stacked = F.explode(

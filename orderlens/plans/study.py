@@ -3,7 +3,8 @@
 Every result is written as its own Parquet table under one output folder; the job returns
 an index of what it wrote. The six logistic fits share their Newton passes, and the
 fact table is read from a persisted copy so the many small aggregates do not rescan the
-raw tables.
+raw tables. Of the clean orders only null counts and cohort sizes are wanted, so no second
+copy of the values is kept, only which of them are known.
 """
 
 from __future__ import annotations
@@ -28,11 +29,16 @@ def _write(df: DataFrame, out_dir: str, name: str) -> DataFrame:
     )
 
 
+def known_values(df: DataFrame) -> DataFrame:
+    """``df`` with true in place of every value: null counts and cohort sizes stay as they are."""
+    return df.select(*[F.when(~profile.is_missing(df, c), True).alias(c) for c in df.columns])
+
+
 def run_study(fact: DataFrame, out_dir: str) -> DataFrame:
     """Run every step of the analysis over ``fact``; write each result under ``out_dir``."""
     spark = fact.sparkSession
     fact = fact.persist(StorageLevel.MEMORY_AND_DISK)
-    clean = cleaning.clean_orders(fact).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = known_values(cleaning.clean_orders(fact)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fits = models.fit_all(fact)
         multi = fits[models.MULTIVARIATE]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from orderlens.operators import profile
 from orderlens.plans.clean import clean_orders
 from orderlens.plans.fact import build_fact_orders
 from orderlens.plans.order_items import fact_order_items
+from orderlens.plans.study import known_values
 from orderlens.sources.raw import RAW_SCHEMAS, SOURCE_FILE, SOURCE_ROW
 
 
@@ -61,3 +63,11 @@ def test_products_are_not_repeated_to_join_them(spark, no_broadcasts):
     assert plan.count("Generate explode") == 2  # the sellers, for the orders' places and for the items'
     found = {(r.order_id, r.order_item_id): (r.category_name, r.category_name_english, r.seller_state) for r in items.collect()}
     assert found == {("o1", 1): ("toys", "toys_en", "MG"), ("o1", 2): ("toys", "toys_en", None), ("o2", 1): (None, None, None)}
+
+
+def test_null_counts_and_cohorts_need_only_which_values_are_known(spark):
+    clean = clean_orders(build_fact_orders(_tables(spark, [("s1", 1003, "c", "MG")])))
+    known = known_values(clean)
+    assert {kind for _, kind in known.dtypes} == {"boolean"}
+    for result in (profile.remaining_nulls, profile.cohort_sizes):
+        assert sorted(result(known).collect()) == sorted(result(clean).collect())
