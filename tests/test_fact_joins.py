@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from orderlens import jobs
 from orderlens.operators import profile
+from orderlens.operators.stats import MODEL_FEATURES
 from orderlens.plans.clean import clean_orders
 from orderlens.plans.fact import build_fact_orders
 from orderlens.plans.order_items import fact_order_items
@@ -65,6 +67,16 @@ def test_products_are_not_repeated_to_join_them(spark, no_broadcasts):
     assert found == {("o1", 1): ("toys", "toys_en", "MG"), ("o1", 2): ("toys", "toys_en", None), ("o2", 1): (None, None, None)}
 
 
+def test_quantiles_keep_no_fact_table_and_move_only_what_they_need(spark, sf0001, no_broadcasts):
+    jobs.release(spark, sf0001)
+    found = jobs.feature_quantiles(spark, sf0001).collect()
+    assert "fact" not in jobs._built(spark, sf0001)
+    few, whole = jobs.fact_columns(spark, sf0001, *MODEL_FEATURES), jobs.fact_columns(spark, sf0001, "*")
+    assert _shuffles(few) < _shuffles(whole)
+    jobs.fact_table(spark, sf0001)  # from now on there is a persisted table to read
+    assert jobs.feature_quantiles(spark, sf0001).collect() == found
+
+
 def test_null_counts_and_cohorts_need_only_which_values_are_known(spark):
     clean = clean_orders(build_fact_orders(_tables(spark, [("s1", 1003, "c", "MG")])))
     known = known_values(clean)
