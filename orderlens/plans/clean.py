@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.operators.derive import ORDER_DATE_COLUMNS
 from orderlens.plans.fact import FACT_COLUMNS, with_fact_sql
 
 MISSING_FLAGS: tuple[str, ...] = (
@@ -18,6 +19,14 @@ MISSING_FLAGS: tuple[str, ...] = (
 )
 CLEAN_COLUMNS: tuple[str, ...] = (*FACT_COLUMNS, *MISSING_FLAGS)
 
+#: What the order row itself says. Fact rows of one order that agree in it can differ only in
+#: what comes from the buyer.
+ORDER_ROW: tuple[str, ...] = ("customer_id", "order_status", *ORDER_DATE_COLUMNS)
+FROM_BUYER: tuple[str, ...] = (
+    "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state",
+    "customer_lat", "customer_lon", "distance_km", "distance_km_missing", "geoloc_missing",
+)
+
 
 def dedupe_orders(fact: DataFrame, key: str = "order_id", order_by: list[str] | None = None) -> DataFrame:
     """Keep the first row per key, ordering by ``order_by`` (default: every other column)."""
@@ -45,10 +54,15 @@ def fill_payments(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(fact: DataFrame) -> DataFrame:
-    """Deduplicate by order, flag gaps (before any fill), then fill payments."""
-    deduped = dedupe_orders(fact.select(*FACT_COLUMNS))
-    return fill_payments(deduped.withColumns(missing_flag_columns())).select(*CLEAN_COLUMNS)
+def clean_orders(fact: DataFrame, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
+    """Deduplicate by order, flag gaps (before any fill), then fill payments.
+
+    Asked only for ``columns`` that don't depend on the buyer, it compares an order's rows by
+    ``ORDER_ROW`` alone: the values are the same, and the other columns need not be built.
+    """
+    order_by = None if set(columns) & set(FROM_BUYER) else list(ORDER_ROW)
+    deduped = dedupe_orders(fact.select(*FACT_COLUMNS), order_by=order_by)
+    return fill_payments(deduped.withColumns(missing_flag_columns())).select(*columns)
 
 
 def delivered_cohort(clean: DataFrame) -> DataFrame:

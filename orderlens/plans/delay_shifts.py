@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import preceding_sums
 
+#: The columns of the clean orders that are read.
+COLUMNS = ("order_id", "first_seller_id", "order_delivered_customer_date", "delay_days")
 #: Orders of one seller that one task adds up at a time.
 BLOCK = 1 << 16
 _RUN = ["seller", "start"]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.operators import profile
 from orderlens.operators.stats import MODEL_FEATURES
+from orderlens.plans import delay_shifts
 from orderlens.plans.clean import clean_orders
 from orderlens.plans.fact import build_fact_orders
 from orderlens.plans.order_items import fact_order_items
@@ -67,6 +69,18 @@ def test_products_are_not_repeated_to_join_them(spark, no_broadcasts):
     assert found == {("o1", 1): ("toys", "toys_en", "MG"), ("o1", 2): ("toys", "toys_en", None), ("o2", 1): (None, None, None)}
 
 
+def test_delay_columns_are_cleaned_without_building_the_others(spark, no_broadcasts):
+    tables = _tables(spark, [("s1", 1003, "c", "MG")])
+    again = tables["order_headers"].where("order_id = 'o1'")  # made up: the order once more, delivered at other times
+    later = again.withColumns({"order_delivered_customer_date": F.lit("2018-01-09 10:00:00"), "order_status": F.lit("a")})
+    tables["order_headers"] = tables["order_headers"].union(later).union(again.withColumn("customer_id", F.lit("c2")))
+    fact = build_fact_orders(tables)
+    few, whole = clean_orders(fact, delay_shifts.COLUMNS), clean_orders(fact)
+    assert few.columns == list(delay_shifts.COLUMNS) and _shuffles(few) < _shuffles(whole)
+    assert sorted(few.collect()) == sorted(whole.select(*delay_shifts.COLUMNS).collect())
+    assert {r.order_id: r.delay_days for r in few.collect()} == {"o1": 5, "o2": None}
+
+
 def test_quantiles_keep_no_fact_table_and_move_only_what_they_need(spark, sf0001, no_broadcasts):
     jobs.release(spark, sf0001)
     found = jobs.feature_quantiles(spark, sf0001).collect()
